@@ -197,3 +197,113 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     return FactorModel.load(spark, path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each serving job returns; the test suite compares the jobs with it.
+
+_RATED = """rated AS (
+  SELECT DISTINCT user_id, anime_id FROM user_scores
+  WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))"""
+
+_CLEAN = """clean AS (
+  SELECT user_id, anime_id, avg(rating) AS rating FROM user_scores
+  WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+  GROUP BY user_id, anime_id)"""
+
+_CAT = "cat AS (SELECT DISTINCT * FROM anime_catalog)"
+
+_DOT = "list_dot_product(CAST(u.features AS DOUBLE[]), CAST(v.features AS DOUBLE[]))"
+
+UNSEEN_TOP20_FROM_FACTORS_SQL = f"""WITH {_RATED}, {_CAT},
+cand AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat)),
+scored AS (
+  SELECT u.user_id, v.anime_id, {_DOT} AS prediction
+  FROM user_factors u, cand v
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.anime_id = v.anime_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, anime_id) AS rank FROM scored)
+SELECT r.user_id, r.anime_id, c.name, c.genres, c.synopsis, r.prediction, CAST(r.rank AS INTEGER) AS rank
+FROM ranked r JOIN cat c USING (anime_id) WHERE r.rank <= 20"""
+
+RECOMMEND_ALL_FROM_FACTORS_SQL = f"""WITH scored AS (
+  SELECT u.user_id, v.anime_id, {_DOT} AS prediction FROM user_factors u, item_factors v),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, anime_id) AS rank FROM scored)
+SELECT user_id, anime_id, prediction, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20"""
+
+SCORE_PAIRS_FROM_FACTORS_SQL = f"""WITH {_CLEAN}
+SELECT c.user_id, c.anime_id, c.rating, {_DOT} AS prediction
+FROM clean c JOIN user_factors u USING (user_id) JOIN item_factors v USING (anime_id)"""
+
+FACTOR_MODEL_ERROR_SQL = f"""WITH {_CLEAN},
+s AS (SELECT c.rating, {_DOT} AS prediction
+      FROM clean c JOIN user_factors u USING (user_id) JOIN item_factors v USING (anime_id))
+SELECT count(*) AS n, sqrt(avg(pow(prediction - rating, 2))) AS rmse, avg(abs(prediction - rating)) AS mae,
+       avg(pow(prediction - rating, 2)) AS mse FROM s"""
+
+COLD_START_COVERAGE_SQL = f"""WITH {_CLEAN}
+SELECT 'user' AS side, count(DISTINCT user_id) AS ids,
+       count(DISTINCT user_id) FILTER (WHERE user_id IN (SELECT user_id FROM user_factors)) AS with_factors,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM user_factors)) / count(*) AS cold_share
+FROM clean
+UNION ALL
+SELECT 'item', count(DISTINCT anime_id),
+       count(DISTINCT anime_id) FILTER (WHERE anime_id IN (SELECT anime_id FROM item_factors)),
+       count(*) FILTER (WHERE anime_id NOT IN (SELECT anime_id FROM item_factors)) / count(*)
+FROM clean"""
+
+_WRITES = r"""writes AS (
+  SELECT TRY_CAST(split_part(key, '_', 1) AS BIGINT) AS user_id, TRY_CAST(split_part(key, '_', 2) AS BIGINT) AS anime_id
+  FROM rating_records
+  WHERE regexp_full_match(key, '[0-9]+_[0-9]+')
+    AND regexp_full_match(trim(value, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    AND isfinite(TRY_CAST(trim(value, ' ') AS DOUBLE))
+    AND TRY_CAST(split_part(key, '_', 1) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(split_part(key, '_', 2) AS BIGINT) IS NOT NULL)"""
+
+REFRESH_LISTS_FOR_ACTIVE_USERS_SQL = f"""WITH {_WRITES}, {_CAT},
+rated AS (SELECT user_id, anime_id FROM user_scores
+          WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+          UNION SELECT user_id, anime_id FROM writes),
+active AS (SELECT * FROM user_factors WHERE user_id IN (SELECT user_id FROM writes)),
+cand AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat)),
+scored AS (
+  SELECT u.user_id, v.anime_id, {_DOT} AS prediction FROM active u, cand v
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.anime_id = v.anime_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, anime_id) AS rank FROM scored)
+SELECT user_id, anime_id, prediction, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
+AUDIENCE_FOR_UPCOMING_TITLES_SQL = f"""WITH {_CAT},
+titles AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat WHERE status = 'Not yet aired')),
+scored AS (SELECT v.anime_id, u.user_id, {_DOT} AS prediction FROM titles v, user_factors u),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY anime_id ORDER BY prediction DESC, user_id) AS rank FROM scored)
+SELECT anime_id, user_id, prediction, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
+RANK_RATED_HISTORY_SQL = f"""WITH {_CLEAN}, {_CAT},
+scored AS (
+  SELECT c.user_id, c.anime_id, k.name, c.rating, {_DOT} AS prediction
+  FROM clean c JOIN user_factors u USING (user_id) JOIN item_factors v USING (anime_id) JOIN cat k USING (anime_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, anime_id) AS rank FROM scored)
+SELECT user_id, anime_id, name, rating, prediction, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
+_COS = f"{_DOT} / nullif(sqrt(list_dot_product(CAST(u.features AS DOUBLE[]), CAST(u.features AS DOUBLE[]))) * sqrt(list_dot_product(CAST(v.features AS DOUBLE[]), CAST(v.features AS DOUBLE[]))), 0)"
+
+SIMILAR_USERS_SQL = f"""WITH scored AS (
+  SELECT u.user_id, v.user_id AS similar_user_id, {_COS} AS similarity
+  FROM user_factors u, user_factors v WHERE u.user_id <> v.user_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC NULLS LAST, similar_user_id) AS rank
+           FROM scored WHERE similarity IS NOT NULL),
+best AS (SELECT user_id FROM ranked WHERE rank = 1 AND similarity > 0.4)
+SELECT user_id, similar_user_id, similarity, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10 AND user_id IN (SELECT user_id FROM best)"""
+
+SIMILAR_TITLES_SQL = f"""WITH {_CAT},
+titles AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat)),
+scored AS (
+  SELECT u.anime_id, v.anime_id AS similar_id, {_COS} AS similarity
+  FROM titles u, titles v WHERE u.anime_id <> v.anime_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY anime_id ORDER BY similarity DESC NULLS LAST, similar_id) AS rank
+           FROM scored WHERE similarity IS NOT NULL)
+SELECT r.anime_id, r.similar_id, r.similarity, printf('%.2f%%', 100 * r.similarity) AS similarity_text,
+       CASE WHEN c.english_name IS NULL OR c.english_name = 'UNKNOWN' THEN c.name ELSE c.english_name END AS display_name,
+       CAST(r.rank AS INTEGER) AS rank
+FROM ranked r JOIN cat c ON c.anime_id = r.similar_id WHERE r.rank <= 10"""

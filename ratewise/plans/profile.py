@@ -406,3 +406,55 @@ UNKNOWN_VARIANTS_SQL = _unknown_sql()
 STAR_JOIN_RATINGS_SQL = f"""WITH {_CLEAN}, {_PROFILES}, {_CATALOG}
 SELECT c.user_id, c.anime_id, c.rating, p.gender, p.mean_score, k.name, k.type
 FROM clean c JOIN profiles p ON p.mal_id = c.user_id JOIN catalog k ON k.anime_id = c.anime_id"""
+
+
+def _tag_list(c: str) -> str:
+    trimmed = f"list_filter(list_transform(string_split({_nullify(c)}, ','), lambda t: trim(t, ' ')), lambda t: t <> '')"
+    return f"list_filter({trimmed}, lambda x, i: list_position({trimmed}, x) = i)"
+
+
+def _air_half(i: int) -> str:
+    half = f"trim(split_part(aired, ' to ', {i}), ' ')"
+    return (
+        f"CASE WHEN regexp_full_match({half}, '[A-Z][a-z]{{2}} [0-9]{{1,2}}, [0-9]{{4}}') "
+        f"THEN CAST(TRY_STRPTIME({half}, '%b %d, %Y') AS DATE) END"
+    )
+
+
+_PREMIERED = (
+    "CASE WHEN regexp_full_match(premiered, '(spring|summer|fall|winter) [0-9]+') THEN "
+    "CAST(split_part(premiered, ' ', 2) AS DOUBLE) + CASE split_part(premiered, ' ', 1) "
+    "WHEN 'spring' THEN 0 WHEN 'summer' THEN 0.25 WHEN 'fall' THEN 0.5 ELSE 0.75 END END"
+)
+
+_DURATION = (
+    "CASE WHEN regexp_matches(duration, '[0-9]+\\s*(hr|min|sec)') THEN CAST("
+    "coalesce(TRY_CAST(regexp_extract(duration, '([0-9]+)\\s*hr', 1) AS BIGINT), 0) * 3600 + "
+    "coalesce(TRY_CAST(regexp_extract(duration, '([0-9]+)\\s*min', 1) AS BIGINT), 0) * 60 + "
+    "coalesce(TRY_CAST(regexp_extract(duration, '([0-9]+)\\s*sec', 1) AS BIGINT), 0) AS BIGINT) END"
+)
+
+_CATALOG_NULLED = "nulled AS (SELECT anime_id, " + ", ".join(
+    f"{_nullify(c)} AS {c}"
+    for c in ("name", "english_name", "score", "genres", "type", "episodes", "aired", "premiered", "status",
+              "producers", "licensors", "studios", "source", "duration", "age_rating", "scored_by")
+) + ", members, favorites, popularity FROM catalog)"
+
+CLEAN_CATALOG_SQL = f"""WITH {_CATALOG}, {_CATALOG_NULLED}
+SELECT anime_id, name, english_name, TRY_CAST(score AS DOUBLE) AS score, TRY_CAST(episodes AS DOUBLE) AS episodes,
+       {_tag_list("genres")} AS genres, {_tag_list("studios")} AS studios, type, status, source, age_rating,
+       {_air_half(1)} AS aired_start, CASE WHEN contains(aired, ' to ') THEN {_air_half(2)} END AS aired_end,
+       {_PREMIERED} AS premiered, {_DURATION} AS duration_seconds, members, favorites
+FROM nulled"""
+
+_DAY = (
+    "CASE WHEN regexp_full_match(split_part({c}, 'T', 1), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN CAST(epoch(TRY_CAST(split_part({c}, 'T', 1) AS DATE)) AS BIGINT) END"
+)
+
+CLEAN_USER_PROFILES_SQL = f"""WITH {_PROFILES}
+SELECT mal_id AS user_id, username,
+       CASE WHEN gender IN ('Male', 'Female', 'Non-Binary') THEN gender END AS gender,
+       {_DAY.format(c="birthday")} AS birthday_epoch, {_DAY.format(c="joined")} AS joined_epoch,
+       days_watched, mean_score, completed, on_hold, dropped, plan_to_watch, episodes_watched
+FROM profiles"""

@@ -8,6 +8,7 @@ deletes data that it did not write itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,14 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: ratewise jobs need a shared folder "
-            "for their output tables and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: ratewise jobs need a shared folder "
+                "for their output tables and checkpoints"
+            )
+        # A single-machine session may use a private scratch folder.
+        root = tempfile.mkdtemp(prefix="ratewise-")
+        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
     return root.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -35,6 +36,8 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 
@@ -69,4 +72,5 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str] | N
     a_rows.sort(key=sort_key)
     e_rows.sort(key=sort_key)
     for a, e in zip(a_rows, e_rows):
-        assert all(_close(x, y, tol) for x, y in zip(a, e)), (a, e)
+        bad = [(c, x, y) for c, x, y in zip(cols, a, e) if not _close(x, y, tol)]
+        assert not bad, (bad, a)

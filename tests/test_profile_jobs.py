@@ -10,6 +10,8 @@ from tests.oracle import assert_same, sql_frame
 CASES = [
     (P.clean_ratings, P.CLEAN_RATINGS_SQL, ["user_id", "anime_id"]),
     (P.popular_titles, P.POPULAR_TITLES_SQL, ["anime_id"]),
+    (P.clean_catalog, P.CLEAN_CATALOG_SQL, ["anime_id"]),
+    (P.clean_user_profiles, P.CLEAN_USER_PROFILES_SQL, ["user_id"]),
     (P.ratings_summary, P.RATINGS_SUMMARY_SQL, None),
     (P.column_fill_rates, P.COLUMN_FILL_RATES_SQL, ["table_name", "column_name"]),
     (P.catalog_value_counts, P.CATALOG_VALUE_COUNTS_SQL, ["column_name", "value"]),

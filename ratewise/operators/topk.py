@@ -28,16 +28,28 @@ MAX_CHUNK_BYTES = 64 << 20
 MAX_BLOCK_CELLS = 1 << 22
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure the scoring side has at least one partition per core.
+
+    Small factor files are read as a single partition, which would score on
+    one core; large inputs already have enough partitions and are left as
+    they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, dim), dtype=np.float64)
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def _scores(q: np.ndarray, c: np.ndarray, measure: str, q_norm: np.ndarray, c_norm: np.ndarray) -> np.ndarray:
-    s = q[:, 0:1] * c[None, :, 0]
-    for j in range(1, q.shape[1]):
-        s = s + q[:, j : j + 1] * c[None, :, j]
+def _approx_scores(q: np.ndarray, c: np.ndarray, measure: str, q_norm, c_norm) -> np.ndarray:
+    """Scores by matrix product (BLAS); used only to shortlist, see ``_select``."""
+    s = q @ c.T
     if measure == "cosine":
         denom = q_norm[:, None] * c_norm[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -45,6 +57,19 @@ def _scores(q: np.ndarray, c: np.ndarray, measure: str, q_norm: np.ndarray, c_no
     return s
 
 
+def _exact_scores(q: np.ndarray, c: np.ndarray, rows: np.ndarray, cols: np.ndarray, measure: str,
+                  q_norm, c_norm) -> np.ndarray:
+    """Scores of the shortlisted (row, column) entries, summed left to right in double precision."""
+    acc = np.zeros(len(rows), dtype=np.float64)
+    for j in range(q.shape[1]):
+        acc = acc + q[rows, j] * c[cols, j]
+    if measure == "cosine":
+        denom = q_norm[rows] * c_norm[cols]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            acc = np.where(denom > 0, acc / denom, -np.inf)
+    return acc
+
+
 def _norms(m: np.ndarray) -> np.ndarray:
     acc = np.zeros(m.shape[0], dtype=np.float64)
     for j in range(m.shape[1]):
@@ -52,35 +77,39 @@ def _norms(m: np.ndarray) -> np.ndarray:
     return np.sqrt(acc)
 
 
-def _select(s: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and 1-based ranks of the top ``k[i]`` entries of each row.
+def _select(s: np.ndarray, k: np.ndarray, exact, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns, exact scores and 1-based ranks of the top ``k[i]`` entries of each row.
 
-    Order is score descending, then column ascending (columns are sorted by
-    candidate id). Entries equal to ``-inf`` are never selected.
+    ``s`` holds fast approximate scores. Every entry within ``slack[i]`` of
+    the row's k-th best approximate score is shortlisted and re-scored
+    exactly by ``exact(rows, cols)``; the final order is exact score
+    descending, then column ascending (columns are sorted by candidate id).
+    Entries scored ``-inf`` are never selected.
     """
     n_rows, n_cols = s.shape
     k = np.minimum(k, n_cols)
     kmax = int(k.max()) if n_rows else 0
+    empty = np.zeros(0, dtype=np.int64)
     if kmax <= 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
+        return empty, empty, np.zeros(0), empty
     if kmax < n_cols:
         part = np.partition(s, n_cols - kmax, axis=1)[:, n_cols - kmax :]
         part = -np.sort(-part, axis=1)
-        kk = np.maximum(k, 1) - 1
-        threshold = part[np.arange(n_rows), kk]
-        mask = s >= threshold[:, None]
+        threshold = part[np.arange(n_rows), np.maximum(k, 1) - 1]
+        mask = s >= (threshold - slack)[:, None]
     else:
         mask = np.ones_like(s, dtype=bool)
     mask &= np.isfinite(s)
     rows, cols = np.nonzero(mask)
-    vals = s[rows, cols]
+    vals = exact(rows, cols)
+    ok = np.isfinite(vals)
+    rows, cols, vals = rows[ok], cols[ok], vals[ok]
     order = np.lexsort((cols, -vals, rows))
-    rows, cols = rows[order], cols[order]
+    rows, cols, vals = rows[order], cols[order], vals[order]
     starts = np.searchsorted(rows, rows, side="left")
     rank = np.arange(len(rows)) - starts + 1
     keep = rank <= k[rows]
-    return rows[keep], cols[keep], rank[keep]
+    return rows[keep], cols[keep], vals[keep], rank[keep]
 
 
 def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b, c_norm_b,
@@ -89,6 +118,7 @@ def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b,
         c_ids = c_ids_b.value
         c_mat = c_mat_b.value
         c_norm = c_norm_b.value
+        c_max = float(c_norm.max()) if len(c_norm) else 0.0
         n_c = len(c_ids)
         block = max(1, MAX_BLOCK_CELLS // max(n_c, 1))
         for pdf in batches:
@@ -103,20 +133,28 @@ def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b,
                 hi = min(lo + block, len(pdf))
                 q = q_all[lo:hi]
                 ids = ids_all[lo:hi]
-                s = _scores(q, c_mat, measure, _norms(q) if measure == "cosine" else None, c_norm)
+                q_norm = _norms(q)
+                s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
                 if exclude_self:
                     pos = np.searchsorted(c_ids, ids)
                     pos_ok = pos < n_c
                     hit = np.zeros(len(ids), dtype=bool)
                     hit[pos_ok] = c_ids[pos[pos_ok]] == ids[pos_ok]
                     s[np.nonzero(hit)[0], pos[hit]] = -np.inf
+                # Rounding bound of the fast scores: a few ulps of |q| * max|c|.
+                scale = q_norm * c_max if measure == "dot" else np.ones(len(q))
+                slack = 1e-12 * np.maximum(scale, 1e-300)
                 lim = k_all[lo:hi]
-                rows, cols, rank = _select(s, lim)
+
+                def exact(r, c, q=q, q_norm=q_norm):
+                    return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
+
+                rows, cols, vals, rank = _select(s, lim, exact, slack)
                 yield pd.DataFrame(
                     {
                         q_id: ids[rows],
                         out_id: c_ids[cols],
-                        "score": s[rows, cols],
+                        "score": vals,
                         "rank": rank.astype(np.int32),
                         "lim": lim[rows].astype(np.int32),
                     }
@@ -156,7 +194,7 @@ def top_matches(
     row_bytes = 8 * (dim + 2)
     n_chunks = max(1, -(-n_cand * row_bytes // max_chunk_bytes))
     q_cols = [F.col(query_id), F.col(features)] + ([F.col(k_col)] if k_col else [])
-    q = queries.select(*q_cols)
+    q = spread(queries.select(*q_cols))
     parts = []
     for chunk in range(n_chunks):
         part = cands if n_chunks == 1 else cands.filter(
@@ -200,11 +238,16 @@ def _column_scorer(q_id: str, q_vec: str, k: int, c_ids_b, c_mat_b, dim: int, me
             for lo in range(0, len(pdf), block):
                 hi = min(lo + block, len(pdf))
                 q = q_all[lo:hi]
-                s = _scores(q, c_mat, measure, _norms(q) if measure == "cosine" else None, c_norm)
-                cols, rows, _ = _select(s.T, np.full(n_c, k, dtype=np.int64))
-                yield pd.DataFrame(
-                    {out_id: c_ids[cols], q_id: ids_all[lo:hi][rows], "score": s[rows, cols]}
-                )
+                q_norm = _norms(q)
+                s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
+                scale = c_norm * (float(q_norm.max()) if len(q_norm) else 0.0) if measure == "dot" else np.ones(n_c)
+                slack = 1e-12 * np.maximum(scale, 1e-300)
+
+                def exact(c, r, q=q, q_norm=q_norm):
+                    return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
+
+                cols, rows, vals, _ = _select(s.T, np.full(n_c, k, dtype=np.int64), exact, slack)
+                yield pd.DataFrame({out_id: c_ids[cols], q_id: ids_all[lo:hi][rows], "score": vals})
 
     return run
 
@@ -239,7 +282,7 @@ def top_rows_per_candidate(
     c_ids_b = sc.broadcast(pdf["cid"].to_numpy(dtype=np.int64))
     c_mat_b = sc.broadcast(_matrix(pdf["vec"], dim))
     fn = _column_scorer(row_id, features, k, c_ids_b, c_mat_b, dim, measure, cand_id)
-    partial = rows.select(row_id, features).mapInPandas(
+    partial = spread(rows.select(row_id, features)).mapInPandas(
         fn, f"{cand_id} bigint, {row_id} bigint, score double"
     )
     w = Window.partitionBy(cand_id).orderBy(F.desc("score"), F.asc(row_id))

@@ -59,3 +59,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered, multi-line CSV folder and infer the column types."""
     return spark.read.options(**_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+def differences(expected: DataFrame, actual: DataFrame, key: list[str]) -> int:
+    """Rows missing on either side or differing in any column, matched by a unique ``key``.
+
+    One full outer join on the key, with NULL-safe comparisons of the other
+    columns, instead of two set differences over every column.
+    """
+    from pyspark.sql import functions as F
+
+    others = [c for c in expected.columns if c not in key]
+    a = expected.select(*key, *[F.col(c).alias(f"a_{c}") for c in others], F.lit(True).alias("_in_a"))
+    b = actual.select(*key, *[F.col(c).alias(f"b_{c}") for c in others], F.lit(True).alias("_in_b"))
+    joined = a.join(b, key, "full")
+    differs = F.col("_in_a").isNull() | F.col("_in_b").isNull()
+    for c in others:
+        differs = differs | ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
+    # Repeated keys on one side would hide in the join; the row counts catch them.
+    return joined.filter(differs).count() + abs(expected.count() - actual.count())

@@ -17,8 +17,8 @@ _OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    # NULL is written as \N, so that an empty string ("") and NULL read back differently.
+    "nullValue": "\\N",
     "lineSep": "\n",
 }
 

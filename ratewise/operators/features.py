@@ -136,6 +136,9 @@ def fit_item_spec(spark: SparkSession, inputs: DataFrame, min_support: int = 100
 def feature_value(row: SpecRow) -> Column:
     """The scaled value of one spec row, as a double column expression."""
     if row.kind == "onehot":
+        if row.token is None:
+            # A vocabulary entry without a token matches nothing.
+            return F.lit(0.0)
         has = F.array_contains(_tokens(row.feature), F.lit(row.token))
         return F.when(has, F.lit(1.0)).otherwise(F.lit(0.0))
     x = F.col(row.feature).cast("double")

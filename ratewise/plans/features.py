@@ -216,3 +216,90 @@ i AS (SELECT anime_id, CAST(row_number() OVER (ORDER BY count(*) DESC, anime_id)
       FROM clean GROUP BY anime_id)
 SELECT c.user_id, c.anime_id, u.user_index, i.item_index, (c.rating - 1) / 9 AS label
 FROM clean c JOIN u USING (user_id) JOIN i USING (anime_id)"""
+
+FIT_USER_FEATURE_SPEC_SQL = f"""WITH {_PROFILES},
+b AS (SELECT CAST({_BIRTHDAY} AS DOUBLE) AS birthday, gender, days_watched, completed, episodes_watched, mean_score
+      FROM profiles),
+rows AS (
+  SELECT 0 AS ord, 'rating' AS feature, 'center' AS kind, 'profile' AS token, CAST(NULL AS DOUBLE) AS lo,
+         CAST(NULL AS DOUBLE) AS hi
+  UNION ALL SELECT DISTINCT 1, 'gender', 'onehot', gender, NULL, NULL FROM b
+            WHERE gender IN ('Male', 'Female', 'Non-Binary')
+  UNION ALL SELECT 2, 'birthday', 'minmax', NULL, min(birthday), max(birthday) FROM b
+  UNION ALL SELECT 3, 'days_watched', 'logminmax', NULL, min(log10(days_watched + 1)), max(log10(days_watched + 1)) FROM b
+  UNION ALL SELECT 4, 'completed', 'logminmax', NULL, min(log10(completed + 1)), max(log10(completed + 1)) FROM b
+  UNION ALL SELECT 5, 'episodes_watched', 'logminmax', NULL, min(log10(episodes_watched + 1)),
+                   max(log10(episodes_watched + 1)) FROM b
+  UNION ALL SELECT 6, 'mean_score', 'minmax', NULL, min(mean_score), max(mean_score) FROM b)
+SELECT CAST(row_number() OVER (ORDER BY ord, token) - 1 AS INTEGER) AS slot, feature, kind, token, lo, hi FROM rows"""
+
+
+def _item_sql_parts() -> tuple[str, str]:
+    from ratewise.plans.profile import _CATALOG, _CATALOG_NULLED, _DURATION, _PREMIERED
+
+    def tokens(c: str) -> str:
+        return (
+            f"SELECT anime_id, '{c}' AS feature, trim(t.tag, ' ') AS token FROM nulled, "
+            f"unnest(string_split({c}, ',')) AS t(tag) WHERE trim(t.tag, ' ') <> ''"
+        )
+
+    single = " UNION ALL ".join(
+        f"SELECT anime_id, '{c}' AS feature, {c} AS token FROM nulled WHERE {c} IS NOT NULL"
+        for c in ("type", "status", "source")
+    )
+    lists = " UNION ALL ".join(tokens(c) for c in ("genres", "producers", "licensors", "studios"))
+    values = (
+        f"vals AS (SELECT anime_id, TRY_CAST(score AS DOUBLE) AS score, TRY_CAST(episodes AS DOUBLE) AS episodes, "
+        f"{_PREMIERED} AS premiered, CAST({_DURATION} AS DOUBLE) AS duration, CAST(favorites AS DOUBLE) AS favorites, "
+        f"TRY_CAST(scored_by AS DOUBLE) AS scored_by, CAST(members AS DOUBLE) AS members, "
+        f"genres, studios, type, status, source FROM nulled)"
+    )
+    return f"{_CATALOG}, {_CATALOG_NULLED}, toks AS ({lists} UNION ALL {single}), {values}", values
+
+
+def _fit_item_sql() -> str:
+    head, _ = _item_sql_parts()
+    order = {"genres": 0, "type": 1, "status": 2, "producers": 3, "licensors": 4, "studios": 5, "source": 6}
+    case = "CASE feature " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in order.items()) + " END"
+    minmax = " UNION ALL ".join(
+        f"SELECT {10 + i} AS ord, '{c}' AS feature, 'minmax' AS kind, NULL AS token, min({c}) AS lo, max({c}) AS hi "
+        f"FROM vals WHERE type IS NOT NULL"
+        for i, c in enumerate(("score", "episodes", "premiered", "duration"))
+    )
+    logs = " UNION ALL ".join(
+        f"SELECT {20 + i}, '{c}', 'logminmax', NULL, min(log10({c} + 1)), max(log10({c} + 1)) FROM vals "
+        f"WHERE type IS NOT NULL"
+        for i, c in enumerate(("favorites", "scored_by", "members"))
+    )
+    return f"""WITH {head},
+kept AS (SELECT feature, token, count(DISTINCT anime_id) AS titles FROM toks
+         WHERE anime_id IN (SELECT anime_id FROM nulled WHERE type IS NOT NULL) GROUP BY 1, 2),
+rows AS (
+  SELECT {case} AS ord, feature, 'onehot' AS kind, token, CAST(NULL AS DOUBLE) AS lo, CAST(NULL AS DOUBLE) AS hi
+  FROM kept WHERE feature IN ('genres', 'type', 'status') OR titles >= 100
+  UNION ALL {minmax} UNION ALL {logs})
+SELECT CAST(row_number() OVER (ORDER BY ord, token) - 1 AS INTEGER) AS slot, feature, kind, token, lo, hi FROM rows"""
+
+
+FIT_ITEM_FEATURE_SPEC_SQL = _fit_item_sql()
+
+
+def _item_rows_sql() -> str:
+    head, _ = _item_sql_parts()
+    x = (
+        "CASE s.feature WHEN 'score' THEN v.score WHEN 'episodes' THEN v.episodes WHEN 'premiered' THEN v.premiered "
+        "WHEN 'duration' THEN v.duration WHEN 'favorites' THEN v.favorites WHEN 'members' THEN v.members END"
+    )
+    return f"""WITH {head}
+SELECT v.anime_id, s.slot, CAST(CASE
+  WHEN s.kind = 'onehot' THEN CASE WHEN EXISTS (
+      SELECT 1 FROM toks t WHERE t.anime_id = v.anime_id AND t.feature = s.feature AND t.token = s.token)
+    THEN 1.0 ELSE 0.0 END
+  WHEN s.kind = 'minmax' THEN ({x} - s.lo) / nullif(s.hi - s.lo, 0)
+  WHEN s.kind = 'logminmax' THEN (log10({x} + 1) - s.lo) / nullif(s.hi - s.lo, 0)
+END AS DOUBLE) AS value
+FROM vals v, embed_spec s
+WHERE s.feature IN ({", ".join(f"'{f}'" for f in ITEM_SPEC_FEATURES)})"""
+
+
+ITEM_FEATURE_ROWS_SQL = _item_rows_sql()

@@ -169,3 +169,51 @@ def fill_mode(df: DataFrame, col: str) -> DataFrame:
     """Fill NULLs with the most frequent value, the smallest on a tie."""
     mode = df.agg(F.mode(col, deterministic=True).alias("m")).first()["m"]
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(mode)))
+
+
+# Characters removed from column names; spaces become underscores and hyphens stay.
+NAME_STRIP = "!@#$%^&*().,'"
+
+
+def sanitize_columns(df: DataFrame, strip: str = NAME_STRIP) -> DataFrame:
+    """Rename columns: spaces to ``_``, the ``strip`` characters removed.
+
+    Spark resolves names without regard to case, so two columns that would
+    collide that way are an error rather than a silent overwrite.
+    """
+    table = str.maketrans({" ": "_", **{ch: None for ch in strip}})
+    names = [c.translate(table) for c in df.columns]
+    seen: dict[str, str] = {}
+    for old, new in zip(df.columns, names):
+        low = new.lower()
+        if low in seen:
+            raise ValueError(f"columns {seen[low]!r} and {old!r} both become {new!r}")
+        seen[low] = old
+    return df.toDF(*names)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to numbers; text that is not a number becomes NULL.
+
+    Integer targets go through double, since text such as ``12.0`` does not
+    cast to an integer directly.
+    """
+    out = {}
+    for c, t in types.items():
+        x = F.col(c).try_cast("double")
+        out[c] = x.try_cast(t) if t in ("int", "bigint", "smallint", "tinyint") else x.cast(t)
+    return df.withColumns(out)
+
+
+def fill_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Fill NULLs of each listed column with its constant."""
+    return df.na.fill(values)
+
+
+def weighted_blend(weights: dict[str, float]):
+    """``sum(w * column)``; a NULL in any column gives NULL."""
+    total = None
+    for c, w in weights.items():
+        term = F.lit(w) * F.col(c)
+        total = term if total is None else total + term
+    return total

@@ -189,3 +189,13 @@ def centered_rating(ratings: DataFrame, center: SpecRow | None, profile_mean: st
     else:
         base = own
     return F.col("rating") - base
+
+
+def save_spec(spec: DataFrame, path: str) -> None:
+    """Store a spec as JSON lines, the format serving jobs read back."""
+    spec.coalesce(1).write.mode("errorifexists").json(path)
+
+
+def load_spec(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored spec with its declared schema."""
+    return spark.read.schema(SPEC_SCHEMA).json(path)

@@ -17,7 +17,7 @@ from ratewise.operators.models import (
     FactorModel,
     error_metrics,
     metrics_json,
-    rmse_of_constant,
+    split_errors,
     split_labels,
     train_als,
 )
@@ -55,13 +55,10 @@ def recommend_unseen_top20(spark: SparkSession, data_dir: str, seed: int = 42) -
     fm.save(f"{out}/model")
     mean = train.agg(F.avg("rating").alias("m")).first()["m"]
     report = {}
-    for part in ("validation", "test"):
-        pairs = labelled.filter(F.col("split") == part)
-        scored = fm.predict(pairs)
-        m = error_metrics(scored).first()
+    for part, m in split_errors(fm, labelled, ("validation", "test"), mean).items():
         report[f"{part}_rmse"] = m["rmse"]
         report[f"{part}_scored"] = m["n"]
-        report[f"{part}_mean_rmse"] = rmse_of_constant(scored, mean)
+        report[f"{part}_mean_rmse"] = m["baseline_rmse"]
     log.info("recommend_unseen_top20 metrics %s", metrics_json(**report))
     spark.createDataFrame([(metrics_json(**report),)], "metrics string").write.text(f"{out}/metrics")
     user_factors = spark.read.parquet(_store_factors(fm.user_factors, f"{out}/user_factors"))
@@ -98,6 +95,33 @@ def factor_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_metrics(score_pairs_from_factors(spark, data_dir))
 
 
+ACTIVITY_BUCKETS = ((1, 9), (10, 49), (50, None))
+
+
+def rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the saved model per bucket of user activity (1-9, 10-49, 50+ clean ratings).
+
+    Shows whether the factor model serves light users worse than heavy ones;
+    pairs the model cannot score are left out.
+    """
+    t = tables(spark, data_dir)
+    ratings = clean_ratings(spark, data_dir)
+    activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    bucket = None
+    for lo, hi in ACTIVITY_BUCKETS:
+        name = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        cond = F.col("n") >= F.lit(lo) if hi is None else F.col("n").between(lo, hi)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    scored = recommend.score_pairs(ratings, t.user_factors, t.item_factors).join(activity, "user_id")
+    d = F.col("prediction") - F.col("rating")
+    return scored.groupBy(bucket.alias("activity")).agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.sqrt(F.avg(d * d)).alias("rmse"),
+        F.avg(F.abs(d)).alias("mae"),
+    )
+
+
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and titles of the clean ratings that the saved model cannot score."""
     t = tables(spark, data_dir)
@@ -307,3 +331,12 @@ SELECT r.anime_id, r.similar_id, r.similarity, printf('%.2f%%', 100 * r.similari
        CASE WHEN c.english_name IS NULL OR c.english_name = 'UNKNOWN' THEN c.name ELSE c.english_name END AS display_name,
        CAST(r.rank AS INTEGER) AS rank
 FROM ranked r JOIN cat c ON c.anime_id = r.similar_id WHERE r.rank <= 10"""
+
+RMSE_BY_ACTIVITY_SQL = f"""WITH {_CLEAN},
+act AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id),
+s AS (SELECT c.user_id, c.rating, {_DOT} AS prediction, a.n
+      FROM clean c JOIN user_factors u USING (user_id) JOIN item_factors v USING (anime_id) JOIN act a USING (user_id))
+SELECT CASE WHEN n <= 9 THEN '1-9' WHEN n <= 49 THEN '10-49' ELSE '50+' END AS activity,
+       count(DISTINCT user_id) AS users, count(*) AS pairs, sqrt(avg(pow(prediction - rating, 2))) AS rmse,
+       avg(abs(prediction - rating)) AS mae
+FROM s GROUP BY 1"""

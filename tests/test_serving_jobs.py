@@ -13,6 +13,7 @@ CASES = [
     (R.score_pairs_from_factors, R.SCORE_PAIRS_FROM_FACTORS_SQL, ["user_id", "anime_id"]),
     (R.factor_model_error, R.FACTOR_MODEL_ERROR_SQL, None),
     (R.cold_start_coverage, R.COLD_START_COVERAGE_SQL, ["side"]),
+    (R.rmse_by_activity, R.RMSE_BY_ACTIVITY_SQL, ["activity"]),
     (R.refresh_lists_for_active_users, R.REFRESH_LISTS_FOR_ACTIVE_USERS_SQL, ["user_id", "anime_id"]),
     (R.audience_for_upcoming_titles, R.AUDIENCE_FOR_UPCOMING_TITLES_SQL, ["anime_id", "rank"]),
     (R.rank_rated_history, R.RANK_RATED_HISTORY_SQL, ["user_id", "anime_id"]),

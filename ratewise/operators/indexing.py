@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from ratewise.session import pin
 
 
-def dense_index(keys: DataFrame, order: list[Column | str], index_col: str) -> DataFrame:
-    """Add ``index_col`` numbering the rows 0..n-1 in ``order`` (which must be a total order)."""
-    ordered = pin(keys.orderBy(*order))
+def dense_index(keys: DataFrame, order: list[Column | str] | None, index_col: str) -> DataFrame:
+    """Add ``index_col`` numbering the rows 0..n-1 in ``order`` (which must be a total order).
+
+    With ``order`` None the numbering is dense but arbitrary, and no sort is needed.
+    """
+    ordered = pin(keys.orderBy(*order) if order else keys)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

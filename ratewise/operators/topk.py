@@ -261,29 +261,37 @@ def top_rows_per_candidate(
     k: int = 10,
     measure: str = "dot",
     features: str = "features",
+    max_chunk_bytes: int = MAX_CHUNK_BYTES,
 ) -> DataFrame:
-    """For each (few) candidate vector, the ``k`` rows scoring highest; ties by row id.
+    """For each candidate vector, the ``k`` rows scoring highest; ties by row id.
 
     Meant for a small candidate side (a handful of titles against every
-    user): the candidates are broadcast once, each task keeps a partial
-    top-k per candidate, and a per-candidate rank merges at most
-    ``k`` rows per task. Returns ``cand_id, row_id, score, rank``.
+    user): the candidates are broadcast, each task keeps a partial top-k per
+    candidate, and a per-candidate rank merges at most ``k`` rows per task.
+    A candidate side larger than one broadcast chunk is split by id hash
+    into chunks, each a separate pass; every candidate lives in exactly one
+    chunk, so the passes simply add up. Returns ``cand_id, row_id, score, rank``.
     """
     spark = rows.sparkSession
-    pdf = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec")).toPandas()
-    if len(pdf) * 8 * 16 > MAX_CHUNK_BYTES:
-        raise ValueError("top_rows_per_candidate expects a small candidate side")
+    cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
+    stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
+    n_cand, dim = int(stats["n"]), int(stats["dim"] or 0)
     schema = f"{cand_id} bigint, {row_id} bigint, score double, rank int"
-    if len(pdf) == 0:
+    if n_cand == 0 or dim == 0:
         return spark.createDataFrame([], schema)
-    pdf = pdf.sort_values("cid", kind="stable")
-    dim = int(max(len(v) for v in pdf["vec"]))
+    n_chunks = max(1, -(-n_cand * 8 * (dim + 2) // max_chunk_bytes))
+    source = spread(rows.select(row_id, features))
     sc = spark.sparkContext
-    c_ids_b = sc.broadcast(pdf["cid"].to_numpy(dtype=np.int64))
-    c_mat_b = sc.broadcast(_matrix(pdf["vec"], dim))
-    fn = _column_scorer(row_id, features, k, c_ids_b, c_mat_b, dim, measure, cand_id)
-    partial = spread(rows.select(row_id, features)).mapInPandas(
-        fn, f"{cand_id} bigint, {row_id} bigint, score double"
-    )
+    parts = []
+    for chunk in range(n_chunks):
+        part = cands if n_chunks == 1 else cands.filter(F.pmod(F.xxhash64("cid"), F.lit(n_chunks)) == F.lit(chunk))
+        pdf = part.toPandas().sort_values("cid", kind="stable")
+        c_ids_b = sc.broadcast(pdf["cid"].to_numpy(dtype=np.int64))
+        c_mat_b = sc.broadcast(_matrix(pdf["vec"], dim))
+        fn = _column_scorer(row_id, features, k, c_ids_b, c_mat_b, dim, measure, cand_id)
+        parts.append(source.mapInPandas(fn, f"{cand_id} bigint, {row_id} bigint, score double"))
+    partial = parts[0]
+    for p in parts[1:]:
+        partial = partial.unionByName(p)
     w = Window.partitionBy(cand_id).orderBy(F.desc("score"), F.asc(row_id))
     return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))

@@ -47,8 +47,7 @@ def recommend_unseen_top20(spark: SparkSession, data_dir: str, seed: int = 42) -
     """Whole job: clean ratings, split 70/5/25, train rank-10 ALS, save it, list 20 unrated titles per user."""
     t = tables(spark, data_dir)
     out = run_dir(spark, "recommend_unseen_top20")
-    ratings = write_table(clean_ratings(spark, data_dir), f"{out}/clean_ratings")
-    labelled = split_labels(ratings, {"train": 0.70, "validation": 0.05, "test": 0.25}, seed)
+    labelled = split_labels(clean_ratings(spark, data_dir), {"train": 0.70, "validation": 0.05, "test": 0.25}, seed)
     labelled = write_table(labelled, f"{out}/split", partition_by=["split"])
     train = labelled.filter(F.col("split") == "train").drop("split")
     fm = train_als(train, rank=10, max_iter=10, reg=0.1, seed=seed)
@@ -65,7 +64,7 @@ def recommend_unseen_top20(spark: SparkSession, data_dir: str, seed: int = 42) -
     item_factors = spark.read.parquet(_store_factors(fm.item_factors, f"{out}/item_factors"))
     catalog = catalog_rows(spark, data_dir)
     candidates = recommend.candidate_titles(item_factors, catalog)
-    rated = ratings.select("user_id", "anime_id")
+    rated = labelled.select("user_id", "anime_id")
     recs = recommend.recommend_unseen(user_factors, candidates, rated, 20)
     lists = recommend.with_details(recs, catalog).select(*LIST_COLUMNS)
     return write_table(lists, f"{out}/lists")

@@ -23,9 +23,12 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a headered CSV folder, one file per partition.
 
+    The default refuses to replace an existing folder; pass ``mode="overwrite"``
+    only for a folder this run created itself.
+
     Doubles are first rendered as text that parses back to the same value,
     so no precision is lost in the file.
     """

@@ -117,3 +117,14 @@ def test_compare_models_rows(spark, odd):
     assert set(rows) == {"factor_mf", "biased_mf"}
     assert rows["factor_mf"]["n"] == rows["biased_mf"]["n"] > 0
     assert rows["factor_mf"]["best"] or rows["biased_mf"]["best"]
+
+
+def test_audience_chunked_equals_single_pass(spark, sf0001):
+    from ratewise.operators.topk import top_rows_per_candidate
+
+    users = spark.read.parquet(f"{sf0001}/user_factors.parquet")
+    items = spark.read.parquet(f"{sf0001}/item_factors.parquet")
+    one = top_rows_per_candidate(users, items, row_id="user_id", cand_id="anime_id", k=4)
+    many = top_rows_per_candidate(users, items, row_id="user_id", cand_id="anime_id", k=4, max_chunk_bytes=8 * 12 * 7)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    assert one.count() == items.count() * 4

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import python_workers_see_package
+
 # Upper bound for one broadcast chunk of candidate vectors.
 MAX_CHUNK_BYTES = 64 << 20
 # Scores held at once by one task: rows of a query block times candidates.
@@ -184,6 +186,7 @@ def top_matches(
     ``query_id, out_id, score, rank`` with ``rank`` 1..k per query.
     """
     spark = queries.sparkSession
+    python_workers_see_package(spark)
     out_id = out_id or cand_id
     cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
     stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
@@ -273,6 +276,7 @@ def top_rows_per_candidate(
     chunk, so the passes simply add up. Returns ``cand_id, row_id, score, rank``.
     """
     spark = rows.sparkSession
+    python_workers_see_package(spark)
     cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
     stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     n_cand, dim = int(stats["n"]), int(stats["dim"] or 0)

@@ -63,3 +63,23 @@ def pin(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def python_workers_see_package(spark: SparkSession) -> None:
+    """Let Python workers of a local session import ``ratewise``.
+
+    Jobs that score in pandas ship functions that refer to this package. On
+    a cluster the package is shipped with ``--py-files`` or installed; in a
+    local session it is enough to put its folder on the workers' path.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    import os
+
+    import ratewise
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(ratewise.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join([p for p in (root, current) if p])

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ratewise.functions import parse
+from ratewise.operators.indexing import dense_index
+
+# Above this many distinct values a column's exact quantiles and mode come from a
+# distributed sort or group-by instead of an in-memory map of value counts.
+MAP_LIMIT = 1_000_000
 
 
 def _num(c: str) -> Column:
@@ -103,8 +108,13 @@ def support_sweep(tags: DataFrame, list_cols: list[str], thresholds: list[int])
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
-def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample stddev, min, max, median and mode of each column (NULL and NaN skipped)."""
+def describe(df: DataFrame, cols: list[str], map_limit: int = MAP_LIMIT) -> DataFrame:
+    """Count, mean, sample stddev, min, max, median and mode of each column (NULL and NaN skipped).
+
+    Median and mode use in-memory value counts for columns with few distinct
+    values; other columns get a distributed sort and group-by instead.
+    """
+    large = _many_distinct(df, cols, map_limit)
     exprs = []
     for c in cols:
         x = _num(c)
@@ -114,28 +124,75 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
-            F.median(x).alias(f"{c}__median"),
-            F.mode(x, deterministic=True).alias(f"{c}__mode"),
         ]
+        if c in large:
+            med = quantiles_by_sort(df, c, [0.5])[0]
+            exprs += [F.lit(med).cast("double").alias(f"{c}__median"),
+                      F.lit(mode_by_group(df, c)).cast("double").alias(f"{c}__mode")]
+        else:
+            exprs += [F.median(x).alias(f"{c}__median"), F.mode(x, deterministic=True).alias(f"{c}__mode")]
     return stack_row(df.agg(*exprs), cols, ["n", "mean", "stddev", "min", "max", "median", "mode"])
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """Linearly interpolated quantiles: ``column_name, prob, value``."""
-    row = df.agg(*[F.percentile(_num(c), probs).alias(c) for c in cols])
-    parts = [
-        row.select(
-            F.lit(c).alias("column_name"),
-            F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), F.col(c).alias("value"))).alias("z"),
-        ).select("column_name", F.col("z.prob").alias("prob"), F.col("z.value").alias("value"))
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _many_distinct(df: DataFrame, cols: list[str], limit: int) -> set[str]:
+    """Columns with more than ``limit`` distinct values, by one HyperLogLog pass."""
+    row = df.agg(*[F.approx_count_distinct(_num(c)).alias(c) for c in cols]).first()
+    return {c for c in cols if (row[c] or 0) > limit}
+
+
+def quantiles_by_sort(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Exact interpolated quantiles from a distributed sort.
+
+    Values are numbered 0..n-1 in order (a range-partitioned sort with
+    partition offsets), and only the two neighbours of each quantile's
+    position are fetched, so memory does not grow with the column.
+    """
+    values = df.select(_num(col).alias("v")).filter(F.col("v").isNotNull())
+    indexed = dense_index(values, ["v"], "_i")
+    n = indexed.count()
+    if n == 0:
+        return [None] * len(probs)
+    spots = {p: p * (n - 1) for p in probs}
+    wanted = sorted({int(math.floor(x)) for x in spots.values()} | {int(math.ceil(x)) for x in spots.values()})
+    at = {r["_i"]: r["v"] for r in indexed.filter(F.col("_i").isin(wanted)).collect()}
+    out = []
+    for p in probs:
+        pos = spots[p]
+        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+        out.append(at[lo] if lo == hi else (hi - pos) * at[lo] + (pos - lo) * at[hi])
+    return out
+
+
+def mode_by_group(df: DataFrame, col: str):
+    """Most frequent non-NULL value, the smallest on a tie, from a distributed group-by."""
+    top = (
+        df.select(_num(col).alias("v")).filter(F.col("v").isNotNull())
+        .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("v")).limit(1).collect()
+    )
+    return top[0]["v"] if top else None
+
+
+def quantile_values(df: DataFrame, cols: list[str], probs: list[float], map_limit: int = MAP_LIMIT) -> dict:
+    """Exact quantiles per column: one aggregate for columns with few distinct values, a sort for the rest."""
+    large = _many_distinct(df, cols, map_limit)
+    small = [c for c in cols if c not in large]
+    out = {}
+    if small:
+        row = df.agg(*[F.percentile(_num(c), probs).alias(c) for c in small]).first()
+        out.update({c: list(row[c]) if row[c] is not None else [None] * len(probs) for c in small})
+    for c in large:
+        out[c] = quantiles_by_sort(df, c, probs)
     return out
 
 
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], map_limit: int = MAP_LIMIT) -> DataFrame:
+    """Linearly interpolated quantiles: ``column_name, prob, value``."""
+    values = quantile_values(df, cols, probs, map_limit)
+    rows = [(c, float(p), None if v is None else float(v)) for c in cols for p, v in zip(probs, values[c])]
+    return df.sparkSession.createDataFrame(rows, "column_name string, prob double, value double")
+
+
 def approx_quantiles(values: DataFrame, col: str, probs: list[float], accuracy: int = 10000) -> DataFrame:
     """Percentiles from a mergeable sketch; rank error at most ``1/accuracy`` of the count."""
     row = values.agg(F.percentile_approx(_num(col), probs, accuracy).alias("q"))
@@ -144,9 +201,10 @@ def approx_quantiles(values: DataFrame, col: str, probs: list[float], accuracy:
     ).select(F.col("z.prob").alias("prob"), F.col("z.value").alias("value"))
 
 
-def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
+def box_stats(df: DataFrame, cols: list[str], map_limit: int = MAP_LIMIT) -> DataFrame:
     """Quartiles, whiskers at 1.5 interquartile ranges and outlier counts of each column."""
-    q = df.agg(*[F.percentile(_num(c), [0.25, 0.5, 0.75]).alias(c) for c in cols]).first()
+    found = quantile_values(df, cols, [0.25, 0.5, 0.75], map_limit)
+    q = {c: None if found[c][0] is None else found[c] for c in cols}
     exprs = []
     for c in cols:
         if q[c] is None:

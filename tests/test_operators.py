@@ -53,3 +53,23 @@ def test_shuffle_rows_ignores_partitioning(spark):
     a = [tuple(r) for r in shuffle_rows(df, 7).collect()]
     b = [tuple(r) for r in shuffle_rows(df.repartition(5), 7).collect()]
     assert a == b and sorted(a) != a
+
+
+def test_sort_based_statistics_equal_the_aggregates(spark, odd):
+    from ratewise.operators import profiling
+
+    prof = cleaning.profiles(spark.read.parquet(f"{odd}/user_details.parquet"))
+    cols = ["days_watched", "mean_score", "completed"]
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    by_map = profiling.quantile_values(prof, cols, probs)
+    by_sort = profiling.quantile_values(prof, cols, probs, map_limit=0)
+    for c in cols:
+        assert by_sort[c] == pytest.approx(by_map[c], rel=1e-12, abs=1e-12)
+    a = sorted(map(tuple, profiling.describe(prof, cols).collect()))
+    b = sorted(map(tuple, profiling.describe(prof, cols, map_limit=0).collect()))
+    assert [x[:1] for x in a] == [x[:1] for x in b]
+    for ra, rb in zip(a, b):
+        assert list(rb[1:]) == pytest.approx(list(ra[1:]), rel=1e-12, abs=1e-12)
+    a = sorted(map(tuple, profiling.box_stats(prof, cols).collect()))
+    b = sorted(map(tuple, profiling.box_stats(prof, cols, map_limit=0).collect()))
+    assert a == b

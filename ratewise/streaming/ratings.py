@@ -86,7 +86,7 @@ def _committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to ``sink/batch_id=<id>`` unless that batch is already committed.
 
     A batch replayed after a failure has the same id and the same input, so
@@ -96,7 +96,10 @@ def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
     path = f"{sink}/batch_id={batch_id}"
     if _committed(batch.sparkSession, path):
         return
-    batch.write.mode("append").parquet(path)
+    writer = batch.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def latest_from_updates(updates: DataFrame) -> DataFrame:
@@ -131,6 +134,9 @@ def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     return latest_from_updates(spark.read.parquet(sink))
 
 
+TITLE_BUCKETS = 256
+
+
 def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoint: str,
                 available_now: bool = True, processing_time: str | None = "10 seconds") -> StreamingQuery:
     """Per-title users and mean current rating, refreshed for the titles each micro-batch touches.
@@ -138,18 +144,25 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
     Each batch appends its changed keys to the current-ratings table, then
     recomputes the statistics of only the touched titles from that table
     and appends them under the batch id; ``read_title_stats`` keeps the
-    newest row per title.
+    newest row per title. The current table is laid out by title bucket, so
+    the recomputation reads only the buckets the batch touched.
     """
     spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64("anime_id"), F.lit(TITLE_BUCKETS)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, current_sink, batch_id)
+        batch = batch.withColumn("bucket", bucket).persist()
+        write_batch(batch, current_sink, batch_id, ["bucket"])
         touched = batch.select("anime_id").distinct()
-        current = read_latest(spark, current_sink).join(touched, "anime_id", "left_semi")
+        # At most TITLE_BUCKETS values, so the list is small at any scale.
+        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(current_sink).filter(F.col("bucket").isin(buckets))
+        current = latest_from_updates(stored).join(touched, "anime_id", "left_semi")
         stats = current.groupBy("anime_id").agg(
             F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating")
         )
         write_batch(stats, stats_sink, batch_id)
+        batch.unpersist()
 
     writer = (
         _latest_updates(stream)

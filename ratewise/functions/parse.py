@@ -35,11 +35,6 @@ def to_double(c: Column | str) -> Column:
     return _col(c).try_cast("double")
 
 
-def to_long_via_double(c: Column | str) -> Column:
-    """Text such as ``12.0`` to a whole number (a direct cast of ``12.0`` fails)."""
-    return _col(c).try_cast("double").try_cast("bigint")
-
-
 def try_date(c: Column | str, fmt: str) -> Column:
     """Parse text with ``fmt``; unparseable text is NULL."""
     return F.try_to_date(_col(c), fmt)

@@ -45,6 +45,20 @@ def row_counts(scores: DataFrame) -> DataFrame:
     return scores.agg(F.count(F.lit(1)).alias("rows"), F.count_if(ok).alias("eligible"))
 
 
+def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drop rows where a listed column is missing: NULL, NaN for floats, blank or a sentinel for text."""
+    kinds = dict(df.dtypes)
+    cond = F.lit(False)
+    for c in cols:
+        if kinds[c] == "string":
+            cond = cond | parse.is_missing_text(c)
+        elif kinds[c] in ("double", "float"):
+            cond = cond | parse.is_missing_double(c)
+        else:
+            cond = cond | F.col(c).isNull()
+    return df.filter(~cond)
+
+
 def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     """Drop repeated rows of a table whose rows with equal ``key`` are copies.
 

@@ -73,3 +73,20 @@ def test_sort_based_statistics_equal_the_aggregates(spark, odd):
     a = sorted(map(tuple, profiling.box_stats(prof, cols).collect()))
     b = sorted(map(tuple, profiling.box_stats(prof, cols, map_limit=0).collect()))
     assert a == b
+
+
+def test_drop_missing(spark):
+    df = spark.createDataFrame(
+        [(1, 2.0, "a"), (None, 2.0, "b"), (3, float("nan"), "c"), (4, 1.0, "  "), (5, 1.0, "UNKNOWN"), (6, 0.0, "ok")],
+        "i long, x double, s string",
+    )
+    assert [r.i for r in cleaning.drop_missing(df, ["i", "x", "s"]).collect()] == [1, 6]
+
+
+def test_inferred_csv_types(spark, tmp_path):
+    from ratewise.sources import csv
+
+    df = spark.createDataFrame([(1, 2.5, "x")], "a int, b double, c string")
+    csv.write_csv(df, str(tmp_path / "t"))
+    back = csv.read_csv_inferred(spark, str(tmp_path / "t"))
+    assert dict(back.dtypes) == {"a": "int", "b": "double", "c": "string"}

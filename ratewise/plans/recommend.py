@@ -44,8 +44,11 @@ def unseen_top20_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_unseen_top20(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Whole job: clean ratings, split 70/5/25, train rank-10 ALS, save it, list 20 unrated titles per user."""
-    t = tables(spark, data_dir)
+    """Whole job: clean ratings, split 70/5/25, train rank-10 ALS, save it, list 20 unrated titles per user.
+
+    Validation and test RMSE, with the RMSE of predicting the training mean
+    on the same pairs, are logged and stored next to the model.
+    """
     out = run_dir(spark, "recommend_unseen_top20")
     labelled = split_labels(clean_ratings(spark, data_dir), {"train": 0.70, "validation": 0.05, "test": 0.25}, seed)
     labelled = write_table(labelled, f"{out}/split", partition_by=["split"])

@@ -115,7 +115,7 @@ def _select(s: np.ndarray, k: np.ndarray, exact, slack: np.ndarray) -> tuple[np.
 
 
 def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b, c_norm_b,
-            dim: int, measure: str, exclude_self: bool, out_id: str):
+            dim: int, measure: str, exclude_self: bool, out_id: str, min_best: float | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c_ids = c_ids_b.value
         c_mat = c_mat_b.value
@@ -152,6 +152,12 @@ def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b,
                     return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
 
                 rows, cols, vals, rank = _select(s, lim, exact, slack)
+                if min_best is not None:
+                    best = np.full(len(ids), -np.inf)
+                    top = rank == 1
+                    best[rows[top]] = vals[top]
+                    keep = best[rows] > min_best
+                    rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
                 yield pd.DataFrame(
                     {
                         q_id: ids[rows],
@@ -178,12 +184,14 @@ def top_matches(
     exclude_self: bool = False,
     features: str = "features",
     max_chunk_bytes: int = MAX_CHUNK_BYTES,
+    min_best: float | None = None,
 ) -> DataFrame:
     """Top ``k`` candidates per query row by dot product or cosine.
 
     ``queries`` has ``query_id, features`` (and ``k_col`` for a per-row k);
     ``candidates`` has ``cand_id, features``. Returns
-    ``query_id, out_id, score, rank`` with ``rank`` 1..k per query.
+    ``query_id, out_id, score, rank`` with ``rank`` 1..k per query. With
+    ``min_best``, queries whose best score is not above it get no rows.
     """
     spark = queries.sparkSession
     python_workers_see_package(spark)
@@ -210,7 +218,7 @@ def top_matches(
         c_ids_b, c_mat_b = sc.broadcast(c_ids), sc.broadcast(c_mat)
         c_norm_b = sc.broadcast(_norms(c_mat))
         fn = _scorer(query_id, features, k_col, k, c_ids_b, c_mat_b, c_norm_b, dim, measure,
-                     exclude_self, out_id)
+                     exclude_self, out_id, min_best if n_chunks == 1 else None)
         parts.append(q.mapInPandas(fn, schema))
     if len(parts) == 1:
         return parts[0].drop("lim")
@@ -218,11 +226,11 @@ def top_matches(
     for p in parts[1:]:
         merged = merged.unionByName(p)
     w = Window.partitionBy(query_id).orderBy(F.desc("score"), F.asc(out_id))
-    return (
-        merged.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.col("lim"))
-        .drop("lim")
-    )
+    out = merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("lim")).drop("lim")
+    if min_best is not None:
+        best = F.max(F.when(F.col("rank") == 1, F.col("score"))).over(Window.partitionBy(query_id))
+        out = out.withColumn("_best", best).filter(F.col("_best") > F.lit(min_best)).drop("_best")
+    return out
 
 
 def _column_scorer(q_id: str, q_vec: str, k: int, c_ids_b, c_mat_b, dim: int, measure: str, out_id: str):

@@ -187,12 +187,9 @@ def similar_users(spark: SparkSession, data_dir: str, n: int = 10, min_sim: floa
     uf = t.user_factors
     top = top_matches(
         uf, uf, query_id="user_id", cand_id="user_id", out_id="similar_user_id", k=n,
-        measure="cosine", exclude_self=True,
-    )
-    best = top.filter(F.col("rank") == 1).filter(F.col("score") > F.lit(min_sim)).select("user_id")
-    return top.join(best, "user_id", "left_semi").select(
-        "user_id", "similar_user_id", F.col("score").alias("similarity"), "rank"
+        measure="cosine", exclude_self=True, min_best=min_sim,
     )
+    return top.select("user_id", "similar_user_id", F.col("score").alias("similarity"), "rank")
 
 
 def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -128,3 +128,13 @@ def test_audience_chunked_equals_single_pass(spark, sf0001):
     many = top_rows_per_candidate(users, items, row_id="user_id", cand_id="anime_id", k=4, max_chunk_bytes=8 * 12 * 7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     assert one.count() == items.count() * 4
+
+
+def test_min_best_chunked_equals_single_pass(spark, sf0001):
+    users = spark.read.parquet(f"{sf0001}/user_factors.parquet")
+    kw = dict(query_id="user_id", cand_id="user_id", out_id="other", k=5, measure="cosine", exclude_self=True,
+              min_best=0.999)
+    one = sorted(map(tuple, top_matches(users, users, **kw).collect()))
+    many = sorted(map(tuple, top_matches(users, users, max_chunk_bytes=8 * 12 * 40, **kw).collect()))
+    assert one == many
+    assert 0 < len({r[0] for r in one}) < users.count()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from ratewise.operators import cleaning, profiling, ranking
 from ratewise.plans.common import catalog_rows, clean_ratings as _clean, log, store, tables
+from ratewise.session import run_dir, write_table
 
 PROFILE_COUNTERS = ["days_watched", "mean_score", "completed", "episodes_watched"]
 ALL_COUNTERS = [
@@ -17,6 +18,11 @@ ALL_COUNTERS = [
 LIST_COLUMNS = ["genres", "producers", "licensors", "studios"]
 
 
+def _stored_clean(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Clean ratings written once, for profiles that scan them more than once."""
+    return write_table(_clean(spark, data_dir), f"{run_dir(spark, job)}/clean_ratings")
+
+
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the ratings dump, report total and eligible rows, and store the result."""
     scores = tables(spark, data_dir).user_scores
@@ -98,7 +104,7 @@ def tag_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, range, median and mode of the clean rating and main profile counters."""
     t = tables(spark, data_dir)
-    rating = profiling.describe(_clean(spark, data_dir), ["rating"])
+    rating = profiling.describe(_stored_clean(spark, data_dir, "rating_describe"), ["rating"])
     counters = profiling.describe(cleaning.profiles(t.user_details), PROFILE_COUNTERS)
     return rating.unionByName(counters)
 
@@ -125,13 +131,14 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of the clean rating and the profile counters."""
     prof = cleaning.profiles(tables(spark, data_dir).user_details)
-    return profiling.histograms(spark, [(_clean(spark, data_dir), ["rating"]), (prof, PROFILE_COUNTERS)], 20)
+    ratings = _stored_clean(spark, data_dir, "histograms")
+    return profiling.histograms(spark, [(ratings, ["rating"]), (prof, PROFILE_COUNTERS)], 20)
 
 
 def density_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the clean ratings on the grid 1.0, 1.1, ..., 10.0."""
     grid = [round(1.0 + i / 10, 1) for i in range(91)]
-    return profiling.kernel_density(_clean(spark, data_dir), "rating", grid)
+    return profiling.kernel_density(_stored_clean(spark, data_dir, "density_estimates"), "rating", grid)
 
 
 def counter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,12 +81,16 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def tag_counts(df: DataFrame, list_cols: list[str], id_col: str = "anime_id") -> DataFrame:
-    """Distinct ids per (list column, tag); ``df`` holds ``array<string>`` columns, one row per id."""
+    """Distinct ids per (list column, tag); ``df`` holds ``array<string>`` columns, one row per id.
+
+    Each id's lists hold every tag once, so a plain count (a partial
+    aggregate, safe for a tag that most titles carry) counts distinct ids.
+    """
     long = df.select(
         id_col,
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("tags")) for c in list_cols])).alias("s"),
     ).select(id_col, "s.column_name", F.explode("s.tags").alias("tag"))
-    return long.groupBy("column_name", "tag").agg(F.count_distinct(id_col).alias("titles"))
+    return long.groupBy("column_name", "tag").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def support_sweep(tags: DataFrame, list_cols: list[str], thresholds: list[int]) -> DataFrame:

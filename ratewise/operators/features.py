@@ -109,7 +109,8 @@ def fit_item_spec(spark: SparkSession, inputs: DataFrame, min_support: int = 100
         "anime_id",
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), _tokens(f).alias("toks")) for f in features])).alias("s"),
     ).select("anime_id", "s.feature", F.explode("s.toks").alias("token"))
-    counts = long.groupBy("feature", "token").agg(F.count_distinct("anime_id").alias("titles"))
+    # One row per title and its tags already distinct, so a plain count counts titles.
+    counts = long.groupBy("feature", "token").agg(F.count(F.lit(1)).alias("titles"))
     kept = counts.filter(
         F.col("feature").isin(*ITEM_ALL_TOKENS) | (F.col("titles") >= F.lit(min_support))
     ).select("feature", "token")

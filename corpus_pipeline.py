@@ -15,14 +15,15 @@ from ratewise.llm.near_duplicates import near_duplicates
 from ratewise.llm.repeats import remove_repeats
 from ratewise.session import run_dir, write_table
 
-#: Texts below this score are in no known language, or no prose.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Texts below this score are in no known language, or no prose. Shorter ones than ``TELLING_LENGTH`` characters don't tell.
+LEAST_LANGUAGE_SCORE, TELLING_LENGTH = 0.3, 100
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents in a language that the labelled ones teach; a missing label is filled in."""
-    found = language.identify(docs, language.fit(docs)).where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language.identify(docs, language.fit(docs))
+    clear = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < TELLING_LENGTH)
+    return found.where((F.col("lang_pred") != "und") & clear).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -94,7 +94,7 @@ class PrefixHashes:
 
 
 def likeness(one: str, two: str) -> float:
-    """The estimated share of spans that two fingerprinted texts have in common: 1 for equal texts, 0 for unrelated ones."""
+    """The estimated share of distinct spans that two fingerprinted texts have in common: 1 for equal texts, 0 for unrelated ones."""
     if one == two:
         return 1.0
     a, b = ({x[i : i + 8] for i in range(0, len(x), 8)} for x in (one.rpartition(".")[2], two.rpartition(".")[2]))

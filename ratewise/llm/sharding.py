@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.session import pin
+
 #: Bits by which the directory's cells are finer than an average shard.
 SPARE_BITS = 6
 HASH_BITS = 63
@@ -39,8 +41,9 @@ def directory(sizes: DataFrame, limit_bytes: int) -> list[tuple[int, DataFrame]]
         fits = tried.groupBy("depth", "node").agg(F.sum("bytes").alias("shard_bytes")).where(
             (F.col("shard_bytes") <= limit_bytes) | (F.col("depth") == HASH_BITS))
         table = tried.join(fits, ["depth", "node"]).groupBy("cell").agg(F.min(F.struct("depth", "shard_bytes")).alias("leaf")).select("cell", "leaf.*")
+        table = pin(table)
         tables.append((width, table))
-        rest = rest.withColumn("cell", _prefix(F.col("hash"), HASH_BITS, width)).join(table, "cell", "left_anti").drop("cell")
+        rest = pin(rest.withColumn("cell", _prefix(F.col("hash"), HASH_BITS, width)).join(table, "cell", "left_anti").drop("cell"))
     return tables
 
 

@@ -8,10 +8,12 @@ once. A fingerprint is the text's own hash and a sample of its spans' hashes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +114,19 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     python_workers_see_package(docs.sparkSession)
     kind = ", ".join(f"c{n} string" for n in range(len(columns)))
 
-    @F.pandas_udf(kind)
-    def take(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(kind)
+    def take(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for texts in batches:
-            known: dict[str, str] = {}  # copies in a batch are read once
-            for text in pd.concat(texts).unique():
-                known[text or ""] = PrefixHashes(text or "").fingerprint()
-            yield pd.DataFrame({f"c{n}": [known[t or ""] for t in column] for n, column in enumerate(texts)})
+            known: dict[bytes, str] = {}  # copies in a batch are read once; only their digests are held
+            columns: list[list[str]] = [[] for _ in texts]
+            for row in zip(*texts):
+                for out, value in zip(columns, row):
+                    text = value.as_py() or ""
+                    key = hashlib.blake2b(text.encode(), digest_size=16).digest()
+                    if key not in known:
+                        known[key] = PrefixHashes(text).fingerprint()
+                    out.append(known[key])
+            yield pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in columns], [f"c{n}" for n in range(len(columns))])
 
     found = docs.withColumn("_found", take(*columns.values()))
     return found.withColumns({name: F.col(f"_found.c{n}") for n, name in enumerate(columns)}).drop("_found")

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,15 +104,16 @@ def fit(docs: DataFrame, sample: int = 500, size: int = 12_000, id_col: str = "d
     order = F.row_number().over(Window.partitionBy("lang").orderBy("at", "id"))
     chosen = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(3), id_col).alias("at")).withColumn(
         "n", order).where(F.col("n") <= sample).select("id", "lang").distinct()
-    texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(chosen, ["id", "lang"])
+    texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(
+        F.broadcast(chosen), ["id", "lang"])  # at most ``sample`` ids a language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text")):
             grams, at = ngrams(batch.column("text"))
-            lang = np.repeat(batch.column("lang").to_numpy(zero_copy_only=False), np.diff(at))
-            found = pd.DataFrame({"lang": lang, "gram": grams.view(np.int64)}).value_counts().reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(found.astype({"n": "int64", "lang": "object"}), pa.schema(
-                [("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())]), preserve_index=False)
+            langs = batch.column("lang").to_numpy(zero_copy_only=False)
+            for lang in set(langs):
+                found, n = np.unique(grams[np.repeat(langs == lang, np.diff(at))].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
     counts = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang"))).withColumn(
@@ -146,14 +146,13 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text")
     python_workers_see_package(spark)
     shared = spark.sparkContext.broadcast(filters)  # 2 MB for every 64 languages
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*shared.value.languages, "und"], object)
-        for series in texts:
-            batch = pa.record_batch([pa.array(series, pa.string())], ["text"])
-            found = [shared.value.predict(part.column("text")) for part in slices(batch, "text", 1 << 20)]
+        for texts in batches:
+            found = [shared.value.predict(part.column("text")) for part in slices(pa.record_batch([texts], ["text"]), "text")]
             best, score = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
-            yield pd.DataFrame({"lang": names[best], "score": score})
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     text = F.col(text_col)
     letters = text.isNotNull() & text.rlike(r"\p{L}")

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -96,11 +95,11 @@ def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column,
     python_workers_see_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
-            batch = pa.record_batch([pa.array(series, pa.string())], ["text"])
-            yield pd.Series([p for part in slices(batch, "text", 1 << 20) for p in shared.value.probability(part.column("text"))], dtype=float)
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices(pa.record_batch([texts], ["text"]), "text")
+            yield pa.array([p for part in parts for p in shared.value.probability(part.column("text"))], pa.float64())
 
     key = F.struct(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
     rows = pin(docs.select(F.col(id_col).alias("id"), key.alias("site"), score(text_col).alias("p")).select("id", "site.*", "p"))

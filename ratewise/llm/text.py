@@ -109,7 +109,7 @@ def starts_of_spans(first: np.ndarray, n: int) -> np.ndarray:
     return np.repeat(first[:-1] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+def slices(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut a batch so that each part has at most ``limit`` bytes of text, or one row."""
     _, offsets = utf8(batch.column(column))
     lo = 0

@@ -47,7 +47,7 @@ def iso_day(c: Column | str) -> Column:
     an instant. Text that is not such a date gives NULL.
     """
     day = F.substring_index(_col(c), "T", 1)
-    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), try_date(day, "yyyy-MM-dd"))
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), try_date(day, "yyyy-MM-dd"))
 
 
 def date_epoch(d: Column) -> Column:
@@ -67,14 +67,14 @@ def date_range_part(c: Column | str, part: int) -> Column:
     """
     half = F.trim(F.get(F.split(_col(c), " to "), part))
     return F.when(
-        half.rlike(r"^[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4}$"), try_date(half, "MMM d, yyyy")
+        half.rlike(r"^[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4}\z"), try_date(half, "MMM d, yyyy")
     )
 
 
 def season_year(c: Column | str) -> Column:
     """``<season> <year>`` to the year plus the season's fraction; else NULL."""
     c = _col(c)
-    pattern = r"^(spring|summer|fall|winter) ([0-9]+)$"
+    pattern = r"^(spring|summer|fall|winter) ([0-9]+)\z"
     season = F.regexp_extract(c, pattern, 1)
     year = F.regexp_extract(c, pattern, 2).try_cast("double")
     offsets = F.create_map(*[x for k, v in SEASON_OFFSETS.items() for x in (F.lit(k), F.lit(v))])

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RATING_KEY = r"^[0-9]+_[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# \z is the very end; $ would also match before a final line break.
+RATING_KEY = r"^[0-9]+_[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def key_user(key: Column) -> Column:

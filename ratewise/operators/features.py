@@ -156,6 +156,12 @@ def column_name(row: SpecRow) -> str:
     return re.sub(r"[^0-9a-z]+", "_", base.lower()).strip("_")
 
 
+def column_names(rows: list[SpecRow]) -> list[str]:
+    """The rows' column names; those that several tags would share get their slot at the end."""
+    names = [column_name(r) for r in rows]
+    return [n if names.count(n) == 1 else f"{n}_{r.slot}" for n, r in zip(names, rows)]
+
+
 def apply_long(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame:
     """One row per id and spec row: ``id_col, slot, value``."""
     structs = [F.struct(F.lit(r.slot).alias("slot"), feature_value(r).alias("value")) for r in rows]
@@ -164,7 +170,7 @@ def apply_long(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame
 
 def apply_wide(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame:
     """One column per spec row, in slot order."""
-    return inputs.select(id_col, *[feature_value(r).alias(column_name(r)) for r in rows])
+    return inputs.select(id_col, *[feature_value(r).alias(n) for r, n in zip(rows, column_names(rows))])
 
 
 def pack(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame:

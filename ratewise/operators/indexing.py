@@ -32,7 +32,7 @@ def dense_index(keys: DataFrame, order: list[Column | str] | None, index_col: st
     )
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(index_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
+        .withColumn(index_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint"))
         .drop("_pid", "_pos", "_first", "_offset")
     )
 
@@ -43,4 +43,4 @@ def frequency_index(pairs: DataFrame, id_col: str, index_col: str) -> DataFrame:
     Returns ``id_col, index_col, n``: the mapping table for reverse lookup.
     """
     counts = pairs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-    return dense_index(counts, [F.desc("n"), F.asc(id_col)], index_col)
+    return dense_index(counts, [F.desc("n"), F.asc(id_col)], index_col).withColumn(index_col, F.col(index_col).cast("int"))

@@ -70,14 +70,14 @@ def embed_users(history: DataFrame, profiles: DataFrame, spec: list[features.Spe
     """
     center = next((r for r in spec if r.kind == "center"), None)
     user_rows = [r for r in spec if r.feature in USER_SPEC_FEATURES]
+    out_cols = features.column_names(user_rows)
     means = history.groupBy("user_id").agg(F.avg("rating").alias("_user_mean"))
     inputs = features.user_inputs(profiles).withColumn("_profile_mean", F.col("mean_score"))
     scaled = inputs.select(
-        "user_id", "_profile_mean", *[features.feature_value(r).alias(features.column_name(r)) for r in user_rows]
+        "user_id", "_profile_mean", *[features.feature_value(r).alias(n) for r, n in zip(user_rows, out_cols)]
     )
     joined = history.join(means, "user_id").join(scaled, "user_id", "left")
-    out_cols = [features.column_name(r) for r in user_rows]
-    onehots = {features.column_name(r) for r in user_rows if r.kind == "onehot"}
+    onehots = {n for r, n in zip(user_rows, out_cols) if r.kind == "onehot"}
     return joined.select(
         "user_id",
         "anime_id",
@@ -127,8 +127,8 @@ def wide_training_table(spark: SparkSession, data_dir: str, min_support: int = 1
     joined = ratings.join(means, "user_id").join(user_wide, "user_id").join(item_wide, "anime_id")
     cols = (
         ["anime_id", "user_id"]
-        + [features.column_name(r) for r in user_rows]
-        + [features.column_name(r) for r in item_spec]
+        + features.column_names(user_rows)
+        + features.column_names(item_spec)
     )
     table = joined.select(*cols, features.centered_rating(joined, user_spec[0]).alias("rating"))
     return write_table(table, f"{out}/table")

@@ -20,6 +20,9 @@ _OPTIONS = {
     # NULL is written as \N, so that an empty string ("") and NULL read back differently.
     "nullValue": "\\N",
     "lineSep": "\n",
+    # Both default to true when writing, which would cut white space off the ends of a text.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

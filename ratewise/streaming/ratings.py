@@ -102,6 +102,11 @@ def write_batch(batch: DataFrame, sink: str, batch_id: int, partition_by: list[s
     writer.parquet(path)
 
 
+#: Stored tables are read with declared columns, as a batch without valid ratings leaves no file to infer them from.
+UPDATES = "user_id bigint, anime_id bigint, rating double, seq bigint, batch_id bigint"
+TITLE_STATS = "anime_id bigint, users bigint, mean_rating double, batch_id bigint"
+
+
 def latest_from_updates(updates: DataFrame) -> DataFrame:
     """Current rating per (user, title) from update rows: the row with the largest ``seq``."""
     best = updates.groupBy("user_id", "anime_id").agg(F.max(F.struct("seq", "rating")).alias("_b"))
@@ -131,7 +136,7 @@ def latest_ratings(stream: DataFrame, sink: str, checkpoint: str, available_now:
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The current-ratings table written by ``latest_ratings``: one row per key."""
-    return latest_from_updates(spark.read.parquet(sink))
+    return latest_from_updates(spark.read.schema(UPDATES).parquet(sink))
 
 
 TITLE_BUCKETS = 256
@@ -156,7 +161,7 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
         touched = batch.select("anime_id").distinct()
         # At most TITLE_BUCKETS values, so the list is small at any scale.
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(current_sink).filter(F.col("bucket").isin(buckets))
+        stored = spark.read.schema(UPDATES + ", bucket int").parquet(current_sink).filter(F.col("bucket").isin(buckets))
         current = latest_from_updates(stored).join(touched, "anime_id", "left_semi")
         stats = current.groupBy("anime_id").agg(
             F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating")
@@ -175,7 +180,7 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
 
 def read_title_stats(spark: SparkSession, stats_sink: str) -> DataFrame:
     """The newest statistics row per title."""
-    rows = spark.read.parquet(stats_sink)
+    rows = spark.read.schema(TITLE_STATS).parquet(stats_sink)
     best = rows.groupBy("anime_id").agg(F.max(F.struct("batch_id", "users", "mean_rating")).alias("_b"))
     return best.select("anime_id", F.col("_b.users").alias("users"), F.col("_b.mean_rating").alias("mean_rating"))
 

@@ -100,3 +100,30 @@ def test_newcomer_features_match_hand_computed_values(spark):
     assert math.isclose(r["days_watched"], 0.26448090787893097, rel_tol=1e-12)
     assert math.isclose(r["completed"], 0.2618443201266776, rel_tol=1e-12)
     assert math.isclose(r["episodes_watched"], 0.3352274810471495, rel_tol=1e-12)
+
+
+def test_csv_keeps_white_space_at_the_ends(spark, tmp_path):
+    texts = [" lead", "trail ", "\tboth\n", " "]
+    csv.write_csv(spark.createDataFrame([(t,) for t in texts], "s string"), str(tmp_path / "out"))
+    assert sorted(r["s"] for r in csv.read_csv(spark, str(tmp_path / "out")).collect()) == sorted(texts)
+
+
+def test_keys_and_values_with_a_line_break_are_no_ratings(spark):
+    from ratewise.functions.records import with_decoded
+
+    rows = spark.createDataFrame([("12_34", "8"), ("12_34\n", "8"), ("12_34", "8\n")], "key string, value string")
+    assert [r["valid"] for r in with_decoded(rows).collect()] == [True, False, False]
+
+
+def test_tags_with_one_column_name_stay_apart():
+    from ratewise.operators.features import SpecRow, column_names
+
+    rows = [SpecRow(n, "genres", "onehot", t, None, None) for n, t in enumerate(["Sci-Fi", "Sci Fi", "Drama", "恋", "愛"])]
+    assert column_names(rows) == ["genres_sci_fi_0", "genres_sci_fi_1", "genres_drama", "genres_3", "genres_4"]
+
+
+def test_only_the_capital_word_means_no_genres(spark):
+    from ratewise.operators.insights import title_genres
+
+    rows = spark.createDataFrame([(1, "UNKNOWN"), (2, "Unknown"), (3, "Drama, Action")], "anime_id long, genres string")
+    assert sorted(tuple(r) for r in title_genres(rows).collect()) == [(2, "Unknown"), (3, "Action"), (3, "Drama")]

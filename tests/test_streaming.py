@@ -91,3 +91,17 @@ def test_batch_stats_cover_every_row(spark):
     got = _run(spark, streams.stream_batch_stats)
     assert got.agg(F.sum("rows")).first()[0] == len(FIRST + SECOND + THIRD)
     assert got.select("batch_id").distinct().count() == got.count() == 3
+
+
+def test_title_stats_start_with_a_batch_without_ratings(spark, tmp_path):
+    from ratewise.sources.tables import SCHEMAS
+    from ratewise.streaming import ratings
+
+    log, when = str(tmp_path / "log"), datetime.datetime(2024, 3, 1)
+    run = lambda: ratings.title_stats(ratings.record_stream(spark, log), str(tmp_path / "now"), str(tmp_path / "stats"), str(tmp_path / "c")).awaitTermination()
+    spark.createDataFrame([(1, "user:1", "x", when)], SCHEMAS["rating_records"]).write.parquet(log)
+    run()
+    assert ratings.read_title_stats(spark, str(tmp_path / "stats")).collect() == []
+    spark.createDataFrame([(2, "1_7", "8", when)], SCHEMAS["rating_records"]).write.mode("append").parquet(log)
+    run()
+    assert [tuple(r) for r in ratings.read_title_stats(spark, str(tmp_path / "stats")).collect()] == [(7, 1, 8.0)]

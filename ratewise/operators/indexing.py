@@ -37,6 +37,20 @@ def dense_index(keys: DataFrame, order: list[Column | str] | None, index_col: st
     )
 
 
+def running_total(df: DataFrame, order: list[str], amount: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over all rows before this one in ``order`` (a total order)."""
+    ordered = pin(df.orderBy(*order)).withColumn("_pid", F.spark_partition_id())
+    # One row per partition of the sorted rows, so this window is tiny.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_pid").agg(F.sum(amount).alias("_sum")).select(
+        "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ordered.withColumn("_before", F.coalesce(F.sum(amount).over(within), F.lit(0)))
+            .join(F.broadcast(offsets), "_pid")
+            .withColumn(out, F.col("_offset") + F.col("_before"))
+            .drop("_pid", "_before", "_offset"))
+
+
 def frequency_index(pairs: DataFrame, id_col: str, index_col: str) -> DataFrame:
     """Index distinct ``id_col`` values from 0 by row count descending, ties by id ascending.
 

@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ratewise.functions import parse
-from ratewise.operators.indexing import dense_index
-
-# Above this many distinct values a column's exact quantiles and mode come from a
-# distributed sort or group-by instead of an in-memory map of value counts.
-MAP_LIMIT = 1_000_000
+from ratewise.operators.indexing import running_total
+from ratewise.session import pin
 
 
 def _num(c: str) -> Column:
@@ -112,13 +109,15 @@ def support_sweep(tags: DataFrame, list_cols: list[str], thresholds: list[int])
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
-def describe(df: DataFrame, cols: list[str], map_limit: int = MAP_LIMIT) -> DataFrame:
+def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, max, median and mode of each column (NULL and NaN skipped).
 
-    Median and mode use in-memory value counts for columns with few distinct
-    values; other columns get a distributed sort and group-by instead.
+    The mode is the most frequent value, the smallest on a tie.
     """
-    large = _many_distinct(df, cols, map_limit)
+    counts = pin(counted_values(df, cols))
+    medians = _quantiles_of_counts(counts, cols, [0.5])
+    top = counts.groupBy("column_name").agg(F.max(F.struct("n", (-F.col("v")).alias("v"))).alias("top"))
+    modes = {r["column_name"]: 0.0 - r["top"]["v"] for r in top.collect()}  # one row per column
     exprs = []
     for c in cols:
         x = _num(c)
@@ -128,71 +127,52 @@ def describe(df: DataFrame, cols: list[str], map_limit: int = MAP_LIMIT) -> Data
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
+            F.lit(medians[c][0]).cast("double").alias(f"{c}__median"),
+            F.lit(modes.get(c)).cast("double").alias(f"{c}__mode"),
         ]
-        if c in large:
-            med = quantiles_by_sort(df, c, [0.5])[0]
-            exprs += [F.lit(med).cast("double").alias(f"{c}__median"),
-                      F.lit(mode_by_group(df, c)).cast("double").alias(f"{c}__mode")]
-        else:
-            exprs += [F.median(x).alias(f"{c}__median"), F.mode(x, deterministic=True).alias(f"{c}__mode")]
     return stack_row(df.agg(*exprs), cols, ["n", "mean", "stddev", "min", "max", "median", "mode"])
 
 
-def _many_distinct(df: DataFrame, cols: list[str], limit: int) -> set[str]:
-    """Columns with more than ``limit`` distinct values, by one HyperLogLog pass."""
-    row = df.agg(*[F.approx_count_distinct(_num(c)).alias(c) for c in cols]).first()
-    return {c for c in cols if (row[c] or 0) > limit}
+def counted_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``column_name, v, n``: how often each column holds each number; one scan for all columns."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _num(c).alias("v")) for c in cols])
+    return (df.select(F.explode(cells).alias("s")).select("s.*").where("v is not null")
+            .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")))
 
 
-def quantiles_by_sort(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Exact interpolated quantiles from a distributed sort.
+def quantile_values(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of each column."""
+    return _quantiles_of_counts(pin(counted_values(df, cols)), cols, probs)
 
-    Values are numbered 0..n-1 in order (a range-partitioned sort with
-    partition offsets), and only the two neighbours of each quantile's
-    position are fetched, so memory does not grow with the column.
-    """
-    values = df.select(_num(col).alias("v")).filter(F.col("v").isNotNull())
-    indexed = dense_index(values, ["v"], "_i")
-    n = indexed.count()
-    if n == 0:
-        return [None] * len(probs)
-    spots = {p: p * (n - 1) for p in probs}
-    wanted = sorted({int(math.floor(x)) for x in spots.values()} | {int(math.ceil(x)) for x in spots.values()})
-    at = {r["_i"]: r["v"] for r in indexed.filter(F.col("_i").isin(wanted)).collect()}
-    out = []
-    for p in probs:
-        pos = spots[p]
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        out.append(at[lo] if lo == hi else (hi - pos) * at[lo] + (pos - lo) * at[hi])
-    return out
-
-
-def mode_by_group(df: DataFrame, col: str):
-    """Most frequent non-NULL value, the smallest on a tie, from a distributed group-by."""
-    top = (
-        df.select(_num(col).alias("v")).filter(F.col("v").isNotNull())
-        .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("v")).limit(1).collect()
-    )
-    return top[0]["v"] if top else None
 
+def _quantiles_of_counts(counts: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Quantiles from counts per value.
 
-def quantile_values(df: DataFrame, cols: list[str], probs: list[float], map_limit: int = MAP_LIMIT) -> dict:
-    """Exact quantiles per column: one aggregate for columns with few distinct values, a sort for the rest."""
-    large = _many_distinct(df, cols, map_limit)
-    small = [c for c in cols if c not in large]
-    out = {}
-    if small:
-        row = df.agg(*[F.percentile(_num(c), probs).alias(c) for c in small]).first()
-        out.update({c: list(row[c]) if row[c] is not None else [None] * len(probs) for c in small})
-    for c in large:
-        out[c] = quantiles_by_sort(df, c, probs)
-    return out
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], map_limit: int = MAP_LIMIT) -> DataFrame:
+    Running counts over the sorted values say which places each value takes.
+    Only the two neighbours of each quantile's place are fetched.
+    """
+    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.sum("n").alias("n")).collect()}
+    first, places = 0, {}
+    for c in sorted(sizes):  # the columns follow each other in one sorted order
+        places[c] = [(first + math.floor(p * (sizes[c] - 1)), first + math.ceil(p * (sizes[c] - 1)), p * (sizes[c] - 1) % 1) for p in probs]
+        first += sizes[c]
+    wanted = sorted({place for spots in places.values() for low, high, _ in spots for place in (low, high)})
+    if not wanted:
+        return {c: [None] * len(probs) for c in cols}
+    taken = F.filter(F.array(*map(F.lit, wanted)), lambda w: (w >= F.col("before")) & (w < F.col("before") + F.col("n")))
+    found = running_total(counts, ["column_name", "v"], "n", "before").select("v", F.explode(taken).alias("place")).collect()
+    at = {r["place"]: r["v"] for r in found}
+
+    def between(low: int, high: int, part: float) -> float:
+        a, b = at[low], at[high]
+        return a if a == b else (1 - part) * a + part * b
+
+    return {c: [between(*spot) for spot in places[c]] if c in places else [None] * len(probs) for c in cols}
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles: ``column_name, prob, value``."""
-    values = quantile_values(df, cols, probs, map_limit)
+    values = quantile_values(df, cols, probs)
     rows = [(c, float(p), None if v is None else float(v)) for c in cols for p, v in zip(probs, values[c])]
     return df.sparkSession.createDataFrame(rows, "column_name string, prob double, value double")
 
@@ -205,9 +185,9 @@ def approx_quantiles(values: DataFrame, col: str, probs: list[float], accuracy:
     ).select(F.col("z.prob").alias("prob"), F.col("z.value").alias("value"))
 
 
-def box_stats(df: DataFrame, cols: list[str], map_limit: int = MAP_LIMIT) -> DataFrame:
+def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, whiskers at 1.5 interquartile ranges and outlier counts of each column."""
-    found = quantile_values(df, cols, [0.25, 0.5, 0.75], map_limit)
+    found = quantile_values(df, cols, [0.25, 0.5, 0.75])
     q = {c: None if found[c][0] is None else found[c] for c in cols}
     exprs = []
     for c in cols:

@@ -63,19 +63,13 @@ def recommend_unseen(
 ) -> DataFrame:
     """Each user's ``n`` best candidates that they have not rated.
 
-    Every user needs ``n`` plus the number of candidates they rated, so the
-    scorer fetches exactly that many per user (a heavy rater does not set
-    the size for everyone); an anti join then removes rated titles and a
-    per-user rank keeps ``n``. Output: ``user_id, anime_id, prediction, rank``.
+    The scorer gets each user's rated candidates as an array, at most one
+    element per title, and leaves them out, so only the list itself comes
+    back. Output: ``user_id, anime_id, prediction, rank``.
     """
-    rated_c = rated.select(USER, ITEM).join(candidates.select(ITEM), ITEM, "left_semi")
-    counts = rated_c.groupBy(USER).agg(F.count(F.lit(1)).alias("_rated"))
-    queries = user_factors.join(counts, USER, "left").withColumn(
-        "_k", (F.lit(n) + F.coalesce(F.col("_rated"), F.lit(0))).cast("int")
-    )
-    fetched = top_matches(queries, candidates, query_id=USER, cand_id=ITEM, k_col="_k")
-    unseen = fetched.join(rated_c, [USER, ITEM], "left_anti")
-    return rank_rows(unseen.drop("rank"), USER, "score", ITEM, n).select(
+    known = rated.select(USER, ITEM).join(candidates.select(ITEM), ITEM, "left_semi")
+    queries = user_factors.join(known.groupBy(USER).agg(F.collect_set(ITEM).alias("_rated")), USER, "left")
+    return top_matches(queries, candidates, query_id=USER, cand_id=ITEM, k=n, skip_col="_rated").select(
         USER, ITEM, F.col("score").alias("prediction"), "rank"
     )
 

@@ -30,17 +30,11 @@ MAX_CHUNK_BYTES = 64 << 20
 MAX_BLOCK_CELLS = 1 << 22
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Make sure the scoring side has at least one partition per core.
-
-    Small factor files are read as a single partition, which would score on
-    one core; large inputs already have enough partitions and are left as
-    they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the scoring side out over all cores; small factor files are read as one partition."""
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)
 
 
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:
@@ -114,59 +108,58 @@ def _select(s: np.ndarray, k: np.ndarray, exact, slack: np.ndarray) -> tuple[np.
     return rows[keep], cols[keep], vals[keep], rank[keep]
 
 
-def _scorer(q_id: str, q_vec: str, k_col: str | None, k: int, c_ids_b, c_mat_b, c_norm_b,
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` are among the sorted ``ids``, and where those stand."""
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    hit = np.flatnonzero(ids[at] == wanted)
+    return hit, at[hit]
+
+
+def best_matches(ids: np.ndarray, q_all: np.ndarray, c_ids: np.ndarray, c_mat: np.ndarray, c_norm: np.ndarray, k: int,
+                 measure: str, exclude_self: bool = False, skipped: list | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, columns, scores and ranks of the ``k`` best candidates, for one block of queries after the other.
+
+    ``c_ids`` is sorted. ``skipped`` has the candidate ids that each query leaves out.
+    """
+    block = max(1, MAX_BLOCK_CELLS // max(len(c_ids), 1))
+    c_max = float(c_norm.max()) if len(c_norm) else 0.0
+    for lo in range(0, len(ids) if len(c_ids) else 0, block):
+        q = q_all[lo : lo + block]
+        q_norm = _norms(q)
+        s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
+        if exclude_self:
+            s[_places(c_ids, ids[lo : lo + block])] = -np.inf
+        if skipped is not None:
+            own = skipped[lo : lo + block]
+            hit, pos = _places(c_ids, np.concatenate(own))
+            s[np.repeat(np.arange(len(q)), [len(x) for x in own])[hit], pos] = -np.inf
+        # Rounding bound of the fast scores: a few ulps of |q| * max|c|.
+        scale = q_norm * c_max if measure == "dot" else np.ones(len(q))
+        slack = 1e-12 * np.maximum(scale, 1e-300)
+
+        def exact(r, c, q=q, q_norm=q_norm):
+            return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
+
+        rows, cols, vals, rank = _select(s, np.full(len(q), k), exact, slack)
+        yield rows + lo, cols, vals, rank
+
+
+def _scorer(q_id: str, q_vec: str, skip_col: str | None, k: int, c_ids_b, c_mat_b, c_norm_b,
             dim: int, measure: str, exclude_self: bool, out_id: str, min_best: float | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c_ids = c_ids_b.value
-        c_mat = c_mat_b.value
-        c_norm = c_norm_b.value
-        c_max = float(c_norm.max()) if len(c_norm) else 0.0
-        n_c = len(c_ids)
-        block = max(1, MAX_BLOCK_CELLS // max(n_c, 1))
         for pdf in batches:
-            if len(pdf) == 0 or n_c == 0:
-                continue
-            ids_all = pdf[q_id].to_numpy(dtype=np.int64)
-            q_all = _matrix(pdf[q_vec], dim)
-            k_all = (
-                pdf[k_col].to_numpy(dtype=np.int64) if k_col else np.full(len(pdf), k, dtype=np.int64)
-            )
-            for lo in range(0, len(pdf), block):
-                hi = min(lo + block, len(pdf))
-                q = q_all[lo:hi]
-                ids = ids_all[lo:hi]
-                q_norm = _norms(q)
-                s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
-                if exclude_self:
-                    pos = np.searchsorted(c_ids, ids)
-                    pos_ok = pos < n_c
-                    hit = np.zeros(len(ids), dtype=bool)
-                    hit[pos_ok] = c_ids[pos[pos_ok]] == ids[pos_ok]
-                    s[np.nonzero(hit)[0], pos[hit]] = -np.inf
-                # Rounding bound of the fast scores: a few ulps of |q| * max|c|.
-                scale = q_norm * c_max if measure == "dot" else np.ones(len(q))
-                slack = 1e-12 * np.maximum(scale, 1e-300)
-                lim = k_all[lo:hi]
-
-                def exact(r, c, q=q, q_norm=q_norm):
-                    return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
-
-                rows, cols, vals, rank = _select(s, lim, exact, slack)
+            ids = pdf[q_id].to_numpy(dtype=np.int64)
+            skipped = [np.zeros(0, np.int64) if x is None else x for x in pdf[skip_col]] if skip_col else None
+            found = best_matches(ids, _matrix(pdf[q_vec], dim), c_ids, c_mat_b.value, c_norm_b.value, k, measure, exclude_self, skipped)
+            for rows, cols, vals, rank in found:
                 if min_best is not None:
                     best = np.full(len(ids), -np.inf)
                     top = rank == 1
                     best[rows[top]] = vals[top]
                     keep = best[rows] > min_best
                     rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
-                yield pd.DataFrame(
-                    {
-                        q_id: ids[rows],
-                        out_id: c_ids[cols],
-                        "score": vals,
-                        "rank": rank.astype(np.int32),
-                        "lim": lim[rows].astype(np.int32),
-                    }
-                )
+                yield pd.DataFrame({q_id: ids[rows], out_id: c_ids[cols], "score": vals, "rank": rank.astype(np.int32)})
 
     return run
 
@@ -179,7 +172,7 @@ def top_matches(
     cand_id: str,
     out_id: str | None = None,
     k: int = 10,
-    k_col: str | None = None,
+    skip_col: str | None = None,
     measure: str = "dot",
     exclude_self: bool = False,
     features: str = "features",
@@ -188,8 +181,9 @@ def top_matches(
 ) -> DataFrame:
     """Top ``k`` candidates per query row by dot product or cosine.
 
-    ``queries`` has ``query_id, features`` (and ``k_col`` for a per-row k);
-    ``candidates`` has ``cand_id, features``. Returns
+    ``queries`` has ``query_id, features``; ``candidates`` has ``cand_id,
+    features``. Candidates whose ids are in the query's array ``skip_col``
+    are left out before the best are chosen. Returns
     ``query_id, out_id, score, rank`` with ``rank`` 1..k per query. With
     ``min_best``, queries whose best score is not above it get no rows.
     """
@@ -199,13 +193,13 @@ def top_matches(
     cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
     stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     n_cand, dim = int(stats["n"]), int(stats["dim"] or 0)
-    schema = f"{query_id} bigint, {out_id} bigint, score double, rank int, lim int"
+    schema = f"{query_id} bigint, {out_id} bigint, score double, rank int"
     if n_cand == 0 or dim == 0:
-        return spark.createDataFrame([], schema).drop("lim")
+        return spark.createDataFrame([], schema)
     row_bytes = 8 * (dim + 2)
     n_chunks = max(1, -(-n_cand * row_bytes // max_chunk_bytes))
-    q_cols = [F.col(query_id), F.col(features)] + ([F.col(k_col)] if k_col else [])
-    q = spread(queries.select(*q_cols))
+    q_cols = [F.col(query_id), F.col(features)] + ([F.col(skip_col)] if skip_col else [])
+    q = spread(queries.select(*q_cols), query_id)
     parts = []
     for chunk in range(n_chunks):
         part = cands if n_chunks == 1 else cands.filter(
@@ -217,16 +211,16 @@ def top_matches(
         sc = spark.sparkContext
         c_ids_b, c_mat_b = sc.broadcast(c_ids), sc.broadcast(c_mat)
         c_norm_b = sc.broadcast(_norms(c_mat))
-        fn = _scorer(query_id, features, k_col, k, c_ids_b, c_mat_b, c_norm_b, dim, measure,
+        fn = _scorer(query_id, features, skip_col, k, c_ids_b, c_mat_b, c_norm_b, dim, measure,
                      exclude_self, out_id, min_best if n_chunks == 1 else None)
         parts.append(q.mapInPandas(fn, schema))
     if len(parts) == 1:
-        return parts[0].drop("lim")
+        return parts[0]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
     w = Window.partitionBy(query_id).orderBy(F.desc("score"), F.asc(out_id))
-    out = merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("lim")).drop("lim")
+    out = merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
     if min_best is not None:
         best = F.max(F.when(F.col("rank") == 1, F.col("score"))).over(Window.partitionBy(query_id))
         out = out.withColumn("_best", best).filter(F.col("_best") > F.lit(min_best)).drop("_best")
@@ -292,7 +286,7 @@ def top_rows_per_candidate(
     if n_cand == 0 or dim == 0:
         return spark.createDataFrame([], schema)
     n_chunks = max(1, -(-n_cand * 8 * (dim + 2) // max_chunk_bytes))
-    source = spread(rows.select(row_id, features))
+    source = spread(rows.select(row_id, features), row_id)
     sc = spark.sparkContext
     parts = []
     for chunk in range(n_chunks):

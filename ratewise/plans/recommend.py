@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from ratewise.functions import records
 from ratewise.operators import cleaning, recommend
 from ratewise.operators.models import (
-    FactorModel,
     error_metrics,
     metrics_json,
     split_errors,
     split_labels,
     train_als,
 )
+from ratewise.operators.neighbors import nearest_neighbors
 from ratewise.operators.topk import top_matches, top_rows_per_candidate
 from ratewise.plans.common import catalog_rows, clean_ratings, log, store, tables
 from ratewise.session import run_dir, write_table
@@ -183,12 +183,8 @@ def rank_rated_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def similar_users(spark: SparkSession, data_dir: str, n: int = 10, min_sim: float = 0.4) -> DataFrame:
     """The 10 most similar other users by cosine of factors, for users whose nearest is above 0.4."""
-    t = tables(spark, data_dir)
-    uf = t.user_factors
-    top = top_matches(
-        uf, uf, query_id="user_id", cand_id="user_id", out_id="similar_user_id", k=n,
-        measure="cosine", exclude_self=True, min_best=min_sim,
-    )
+    users = tables(spark, data_dir).user_factors
+    top = nearest_neighbors(users, "user_id", "similar_user_id", n, min_sim)
     return top.select("user_id", "similar_user_id", F.col("score").alias("similarity"), "rank")
 
 
@@ -218,10 +214,6 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     )
 
 
-def load_model(spark: SparkSession, path: str) -> FactorModel:
-    return FactorModel.load(spark, path)
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what each serving job returns; the test suite compares the jobs with it.
 

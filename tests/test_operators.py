@@ -55,24 +55,20 @@ def test_shuffle_rows_ignores_partitioning(spark):
     assert a == b and sorted(a) != a
 
 
-def test_sort_based_statistics_equal_the_aggregates(spark, odd):
+def test_order_statistics_equal_the_aggregates(spark, odd):
     from ratewise.operators import profiling
 
-    prof = cleaning.profiles(spark.read.parquet(f"{odd}/user_details.parquet"))
-    cols = ["days_watched", "mean_score", "completed"]
-    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    by_map = profiling.quantile_values(prof, cols, probs)
-    by_sort = profiling.quantile_values(prof, cols, probs, map_limit=0)
+    prof = cleaning.profiles(spark.read.parquet(f"{odd}/user_details.parquet")).withColumn("none", F.lit(None).cast("double"))
+    cols = ["days_watched", "mean_score", "completed", "none"]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = profiling.quantile_values(prof, cols, probs)
+    rows = {r["column_name"]: r for r in profiling.describe(prof, cols).collect()}
     for c in cols:
-        assert by_sort[c] == pytest.approx(by_map[c], rel=1e-12, abs=1e-12)
-    a = sorted(map(tuple, profiling.describe(prof, cols).collect()))
-    b = sorted(map(tuple, profiling.describe(prof, cols, map_limit=0).collect()))
-    assert [x[:1] for x in a] == [x[:1] for x in b]
-    for ra, rb in zip(a, b):
-        assert list(rb[1:]) == pytest.approx(list(ra[1:]), rel=1e-12, abs=1e-12)
-    a = sorted(map(tuple, profiling.box_stats(prof, cols).collect()))
-    b = sorted(map(tuple, profiling.box_stats(prof, cols, map_limit=0).collect()))
-    assert a == b
+        x = F.when(~F.isnan(c), F.col(c))
+        want = prof.agg(F.percentile(x, probs).alias("q"), F.median(x).alias("median"), F.mode(x, deterministic=True).alias("mode")).first()
+        assert got[c] == (pytest.approx(want["q"], rel=1e-12, abs=1e-12) if want["q"] else [None] * len(probs))
+        assert rows[c]["median"] == (pytest.approx(want["median"], rel=1e-12) if want["q"] else None)
+        assert rows[c]["mode"] == want["mode"]
 
 
 def test_drop_missing(spark):

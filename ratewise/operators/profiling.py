@@ -265,34 +265,24 @@ def histograms(spark: SparkSession, sources: list[tuple[DataFrame, list[str]]],
     )
 
 
-def kernel_density(values: DataFrame, col: str, grid: list[float]) -> DataFrame:
-    """Gaussian kernel density on ``grid`` with Scott's bandwidth ``s * n^(-1/5)``.
+def kernel_density(values: DataFrame, col: str, grid: list[float], groups: tuple[str, ...] = ()) -> DataFrame:
+    """``groups, x, n, density``: Gaussian kernel density on ``grid``, one curve for each group.
 
-    Values are first counted per distinct value; each distinct value then
-    contributes to every grid point through an array expression, and the
-    contributions are summed per grid point: no join, no pair table.
+    All curves share one bandwidth, Scott's ``s * n^(-1/5)`` over all values,
+    so that they can be compared. Values are first counted per distinct
+    value; each distinct value then adds to every grid point through an
+    array expression: no join, no pair table.
     """
-    spark = values.sparkSession
-    stats = values.agg(F.count(_num(col)).alias("n"), F.stddev_samp(_num(col)).alias("s")).first()
-    n, s = stats["n"], stats["s"]
-    schema = "x double, density double"
-    if n is None or n < 2 or s is None or s == 0:
-        return spark.createDataFrame([], schema)
-    h = s * n ** (-0.2)
-    norm = n * h * math.sqrt(2 * math.pi)
-    per_value = values.select(_num(col).alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    present = values.select(*groups, _num(col).alias("v")).where("v is not null")
+    stats = present.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s")).first()
+    # Without a bandwidth there is no curve.
+    h = (stats["s"] or 0.0) * max(stats["n"], 1) ** -0.2
     g = F.array(*[F.lit(float(x)) for x in grid])
-    contrib = per_value.select(
-        F.posexplode(
-            F.transform(g, lambda x: F.col("c") * F.exp(-F.pow((x - F.col("v")) / F.lit(h), 2) / F.lit(2.0)))
-        ).alias("i", "d")
-    )
-    sums = contrib.groupBy("i").agg(F.sum("d").alias("d"))
-    return sums.select(
-        F.get(g, F.col("i")).alias("x"), (F.col("d") / F.lit(norm)).alias("density")
-    )
+    heights = F.transform(g, lambda x: F.col("c") * F.exp(-F.pow((x - F.col("v")) / F.lit(h), 2) / F.lit(2.0)))
+    per_value = present.where(F.lit(h > 0)).groupBy(*groups, "v").agg(F.count(F.lit(1)).alias("c"))
+    sums = per_value.select(*groups, "c", F.posexplode(heights).alias("i", "d")).groupBy(*groups, "i").agg(
+        F.sum("c").alias("n"), F.sum("d").alias("d"))
+    return sums.select(*groups, F.get(g, F.col("i")).alias("x"), "n", (F.col("d") / (F.col("n") * F.lit(h * math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ratewise.operators import cleaning, profiling, ranking
+from ratewise.operators.models import split_labels
 from ratewise.plans.common import catalog_rows, clean_ratings as _clean, log, store, tables
+from ratewise.plans.sampling import SPLIT_WEIGHTS, TRAIN_TEST_SPLIT_SQL
 from ratewise.session import run_dir, write_table
 
 PROFILE_COUNTERS = ["days_watched", "mean_score", "completed", "episodes_watched"]
@@ -15,6 +17,7 @@ ALL_COUNTERS = [
     "days_watched", "mean_score", "watching", "completed", "on_hold", "dropped",
     "plan_to_watch", "total_entries", "rewatched", "episodes_watched",
 ]
+RATING_GRID = [round(1.0 + i / 10, 1) for i in range(91)]
 LIST_COLUMNS = ["genres", "producers", "licensors", "studios"]
 
 
@@ -137,8 +140,46 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of the clean ratings on the grid 1.0, 1.1, ..., 10.0."""
-    grid = [round(1.0 + i / 10, 1) for i in range(91)]
-    return profiling.kernel_density(_stored_clean(spark, data_dir, "density_estimates"), "rating", grid)
+    return profiling.kernel_density(_stored_clean(spark, data_dir, "density_estimates"), "rating", RATING_GRID).select("x", "density")
+
+
+def split_rating_density(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Rating density of the train, validation and test splits on a common grid, to see whether they are alike."""
+    labelled = split_labels(_stored_clean(spark, data_dir, "split_rating_density"), SPLIT_WEIGHTS, seed)
+    return profiling.kernel_density(labelled, "rating", RATING_GRID, ("split",))
+
+
+def unfinished_list_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user leaves unfinished: a weighted sum of paused, planned and dropped titles.
+
+    Profiles without one of the counters drop out; their number is logged.
+    """
+    weights = {"on_hold": 0.25, "plan_to_watch": 0.25, "dropped": 0.5}
+    prof = cleaning.dedupe_by_key(tables(spark, data_dir).user_details, "mal_id").select(F.col("mal_id").alias("user_id"), *weights)
+    score = F.nanvl(cleaning.weighted_blend(weights), F.lit(None))
+    seen = Observation("unfinished_list_score")
+    scored = prof.select("user_id", score.alias("score")).observe(seen, F.count_if(F.col("score").isNull()).alias("dropped"))
+    result = store(spark, scored.where("score is not null"), "unfinished_list_score")
+    log.info("unfinished_list_score: %d profiles without one of the counters", seen.get["dropped"])
+    return result
+
+
+def audit_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings whose user or title is unknown, or goes by another name than in the profiles or the catalog.
+
+    Rows are counted per id and name before the join, so a hot title costs one row for each of its names.
+    """
+    t = tables(spark, data_dir)
+    sides = []
+    for key, name, known, missing, differs in (
+        ("user_id", "username", t.user_details.select(F.col("mal_id").alias("id"), F.col("username").alias("known")), "no_profile", "other_username"),
+        ("anime_id", "anime_title", t.anime_catalog.select(F.col("anime_id").alias("id"), F.col("name").alias("known")), "not_in_catalog", "other_title"),
+    ):
+        named = t.user_scores.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id"), F.col(name).alias("name")).agg(F.count(F.lit(1)).alias("n"))
+        found = named.join(known.dropDuplicates(["id"]).withColumn("found", F.lit(True)), "id", "left")
+        issue = F.when(F.col("found").isNull(), missing).when(F.col("name") != F.col("known"), differs)
+        sides.append(found.select(issue.alias("issue"), "id", "n").where("issue is not null"))
+    return sides[0].unionByName(sides[1]).groupBy("issue", "id").agg(F.sum("n").alias("rows"))
 
 
 def counter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +394,27 @@ SELECT g.x, sum(exp(-pow((g.x - c.rating) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2
 FROM g, clean c, s WHERE s.n >= 2 AND s.h > 0 GROUP BY g.x, s.n, s.h"""
 
 
+SPLIT_RATING_DENSITY_SQL = f"""WITH labelled AS ({TRAIN_TEST_SPLIT_SQL}),
+s AS (SELECT stddev_samp(rating) * pow(count(*), -0.2) AS h FROM labelled),
+g AS (SELECT round(1 + i / 10.0, 1) AS x FROM generate_series(0, 90) t(i))
+SELECT l.split, g.x, count(*) AS n, sum(exp(-pow((g.x - l.rating) / s.h, 2) / 2)) / (count(*) * s.h * sqrt(2 * pi())) AS density
+FROM labelled l, g, s WHERE s.h > 0 GROUP BY l.split, g.x, s.h"""
+
+UNFINISHED_LIST_SCORE_SQL = """SELECT DISTINCT mal_id AS user_id, 0.25 * on_hold + 0.25 * plan_to_watch + 0.5 * dropped AS score
+FROM user_details WHERE NOT isnan(on_hold) AND NOT isnan(plan_to_watch) AND NOT isnan(dropped)"""
+
+AUDIT_TABLE_LINKS_SQL = """WITH people AS (SELECT DISTINCT mal_id, username FROM user_details),
+titles AS (SELECT DISTINCT anime_id, name FROM anime_catalog)
+SELECT 'no_profile' AS issue, user_id AS id, count(*) AS rows FROM user_scores
+WHERE user_id NOT IN (SELECT mal_id FROM people) GROUP BY user_id
+UNION ALL SELECT 'other_username', user_id, count(*) FROM user_scores s JOIN people p ON s.user_id = p.mal_id
+WHERE s.username <> p.username GROUP BY user_id
+UNION ALL SELECT 'not_in_catalog', anime_id, count(*) FROM user_scores
+WHERE anime_id NOT IN (SELECT anime_id FROM titles) GROUP BY anime_id
+UNION ALL SELECT 'other_title', s.anime_id, count(*) FROM user_scores s JOIN titles t ON s.anime_id = t.anime_id
+WHERE s.anime_title <> t.name GROUP BY s.anime_id"""
+
+
 def _corr_sql() -> str:
     from itertools import combinations as _comb
 

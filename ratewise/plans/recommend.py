@@ -8,7 +8,7 @@ folder and return the stored copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import records
@@ -188,6 +188,11 @@ def similar_users(spark: SparkSession, data_dir: str, n: int = 10, min_sim: floa
     return top.select("user_id", "similar_user_id", F.col("score").alias("similarity"), "rank")
 
 
+def _display_name() -> Column:
+    english = F.col("english_name")
+    return F.when(english.isNull() | (english == F.lit("UNKNOWN")), F.col("name")).otherwise(english)
+
+
 def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The 10 most similar catalog titles by cosine of factors, with display name and percentage."""
     t = tables(spark, data_dir)
@@ -197,13 +202,7 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
         titles, titles, query_id="anime_id", cand_id="anime_id", out_id="similar_id", k=n,
         measure="cosine", exclude_self=True,
     )
-    english = F.col("english_name")
-    names = catalog.select(
-        F.col("anime_id").alias("similar_id"),
-        F.when(english.isNull() | (english == F.lit("UNKNOWN")), F.col("name"))
-        .otherwise(english)
-        .alias("display_name"),
-    )
+    names = catalog.select(F.col("anime_id").alias("similar_id"), _display_name().alias("display_name"))
     return top.join(names, "similar_id").select(
         "anime_id",
         "similar_id",
@@ -214,6 +213,22 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     )
 
 
+def titles_near_and_far(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For looking up a title by name: its 10 most and its 10 least similar other titles, with details."""
+    t = tables(spark, data_dir)
+    catalog = catalog_rows(spark, data_dir)
+    titles = recommend.candidate_titles(t.item_factors, catalog)
+    opposite = titles.withColumn("features", F.transform("features", lambda x: -x))  # nearest to it is farthest from the title
+    found = []
+    for direction, queries, sign in (("nearest", titles, 1.0), ("farthest", opposite, -1.0)):
+        top = top_matches(queries, titles, query_id="anime_id", cand_id="anime_id", out_id="other_id", k=n, measure="cosine", exclude_self=True)
+        found.append(top.withColumns({"direction": F.lit(direction), "similarity": F.col("score") * F.lit(sign)}))
+    own = catalog.select("anime_id", F.col("name").alias("search_name"))
+    other = catalog.select(F.col("anime_id").alias("other_id"), _display_name().alias("display_name"), "genres", "synopsis")
+    return found[0].unionByName(found[1]).join(own, "anime_id").join(other, "other_id").select(
+        "search_name", "anime_id", "direction", "rank", "other_id", "similarity", "display_name", "genres", "synopsis")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what each serving job returns; the test suite compares the jobs with it.
 
@@ -323,6 +338,19 @@ SELECT r.anime_id, r.similar_id, r.similarity, printf('%.2f%%', 100 * r.similari
        CAST(r.rank AS INTEGER) AS rank
 FROM ranked r JOIN cat c ON c.anime_id = r.similar_id WHERE r.rank <= 10"""
 
+TITLES_NEAR_AND_FAR_SQL = f"""WITH {_CAT},
+titles AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat)),
+scored AS (SELECT u.anime_id, v.anime_id AS other_id, {_COS} AS similarity FROM titles u, titles v WHERE u.anime_id <> v.anime_id),
+ranked AS (
+  SELECT *, 'nearest' AS direction, row_number() OVER (PARTITION BY anime_id ORDER BY similarity DESC, other_id) AS rank
+  FROM scored WHERE similarity IS NOT NULL
+  UNION ALL
+  SELECT *, 'farthest', row_number() OVER (PARTITION BY anime_id ORDER BY similarity, other_id) FROM scored WHERE similarity IS NOT NULL)
+SELECT own.name AS search_name, r.anime_id, r.direction, CAST(r.rank AS INTEGER) AS rank, r.other_id, r.similarity,
+       CASE WHEN c.english_name IS NULL OR c.english_name = 'UNKNOWN' THEN c.name ELSE c.english_name END AS display_name,
+       c.genres, c.synopsis
+FROM ranked r JOIN cat own ON own.anime_id = r.anime_id JOIN cat c ON c.anime_id = r.other_id WHERE r.rank <= 10"""
+
 RMSE_BY_ACTIVITY_SQL = f"""WITH {_CLEAN},
 act AS (SELECT user_id, count(*) AS n FROM clean GROUP BY user_id),
 s AS (SELECT c.user_id, c.rating, {_DOT} AS prediction, a.n

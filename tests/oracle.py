@@ -58,9 +58,9 @@ def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str] | None, tol: float = 1e-6) -> None:
-    """Same columns (by name), same row count, and equal rows matched by ``key``."""
+    """Same columns in the same order, same row count, and equal rows matched by ``key``."""
     cols = list(expected.columns)
-    assert sorted(actual.columns) == sorted(cols), (list(actual.columns), cols)
+    assert list(actual.columns) == cols, (list(actual.columns), cols)
     assert len(actual) == len(expected), (len(actual), len(expected))
     a_rows = rows_of(actual, cols)
     e_rows = rows_of(expected, cols)

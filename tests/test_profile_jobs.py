@@ -22,6 +22,9 @@ CASES = [
     (P.box_stats, P.BOX_STATS_SQL, ["column_name"]),
     (P.histograms, P.HISTOGRAMS_SQL, ["column_name", "bin"]),
     (P.density_estimates, P.DENSITY_ESTIMATES_SQL, ["x"]),
+    (P.split_rating_density, P.SPLIT_RATING_DENSITY_SQL, ["split", "x"]),
+    (P.unfinished_list_score, P.UNFINISHED_LIST_SCORE_SQL, ["user_id"]),
+    (P.audit_table_links, P.AUDIT_TABLE_LINKS_SQL, ["issue", "id"]),
     (P.counter_correlations, P.COUNTER_CORRELATIONS_SQL, ["col_a", "col_b"]),
     (P.user_activity, P.USER_ACTIVITY_SQL, ["user_id"]),
     (P.title_activity, P.TITLE_ACTIVITY_SQL, ["anime_id"]),

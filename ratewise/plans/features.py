@@ -102,36 +102,60 @@ def embed_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, rows, "embed_new_users")
 
 
-def wide_training_table(spark: SparkSession, data_dir: str, min_support: int = 100) -> DataFrame:
-    """Clean ratings joined with scaled one-hot user and title features, plus the fitted specs.
+def fit_wide_specs(spark: SparkSession, data_dir: str, spec_dir: str, min_support: int = 100) -> None:
+    """Fit the user and the title spec of the wide table on all profiles and titles, and save them in ``spec_dir``."""
+    features.save_spec(features.spec_frame(spark, features.fit_user_spec(spark, _user_inputs(spark, data_dir))), f"{spec_dir}/user_spec")
+    titles = _item_inputs(spark, data_dir).filter(F.col("type").isNotNull())
+    features.save_spec(features.spec_frame(spark, features.fit_item_spec(spark, titles, min_support)), f"{spec_dir}/item_spec")
+
 
-    The specs are fitted on the data and stored next to the table, so the
-    same columns can be produced at serving time. Ratings are centred on the
-    profile's mean score (the user's own mean when the profile has none);
-    ratings without both a profile and a catalog row drop out.
+def wide_rows(spark: SparkSession, data_dir: str, ratings: DataFrame, spec_dir: str, how: str = "inner") -> DataFrame:
+    """Each rating with the user and title features of the specs saved in ``spec_dir``, in their order.
+
+    Ratings are centred on the profile's mean score, or on the mean of the
+    user's ratings if the profile has none. A join ``how`` of ``left`` keeps
+    ratings without a profile or a title, with NULL features.
     """
-    out = run_dir(spark, "wide_training_table")
+    user_spec, item_spec = (features.read_spec(features.load_spec(spark, f"{spec_dir}/{s}_spec")) for s in ("user", "item"))
+    user_rows = [r for r in user_spec if r.kind != "center"]
     users_in = _user_inputs(spark, data_dir)
     items_in = _item_inputs(spark, data_dir).filter(F.col("type").isNotNull())
-    user_spec = features.fit_user_spec(spark, users_in)
-    item_spec = features.fit_item_spec(spark, items_in, min_support)
-    features.spec_frame(spark, user_spec).write.json(f"{out}/user_spec")
-    features.spec_frame(spark, item_spec).write.json(f"{out}/item_spec")
-    user_rows = [r for r in user_spec if r.kind != "center"]
     user_wide = features.apply_wide(users_in, "user_id", user_rows).join(
         users_in.select("user_id", F.col("mean_score").alias("_profile_mean")), "user_id"
     )
-    item_wide = features.apply_wide(items_in, "anime_id", item_spec)
-    ratings = clean_ratings(spark, data_dir)
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("_user_mean"))
-    joined = ratings.join(means, "user_id").join(user_wide, "user_id").join(item_wide, "anime_id")
-    cols = (
-        ["anime_id", "user_id"]
-        + features.column_names(user_rows)
-        + features.column_names(item_spec)
-    )
-    table = joined.select(*cols, features.centered_rating(joined, user_spec[0]).alias("rating"))
-    return write_table(table, f"{out}/table")
+    joined = ratings.join(means, "user_id").join(user_wide, "user_id", how).join(
+        features.apply_wide(items_in, "anime_id", item_spec), "anime_id", how)
+    names = features.column_names(user_rows) + features.column_names(item_spec)
+    return joined.select("anime_id", "user_id", *names, features.centered_rating(joined, user_spec[0]).alias("rating"))
+
+
+def wide_training_table(spark: SparkSession, data_dir: str, min_support: int = 100) -> DataFrame:
+    """Clean ratings joined with scaled one-hot user and title features, plus the fitted specs.
+
+    The specs are stored next to the table, so the same columns can be
+    produced at serving time. Ratings without both a profile and a catalog
+    row drop out.
+    """
+    out = run_dir(spark, "wide_training_table")
+    fit_wide_specs(spark, data_dir, out, min_support)
+    return write_table(wide_rows(spark, data_dir, clean_ratings(spark, data_dir), out), f"{out}/table")
+
+
+def newcomer_wide_rows(spark: SparkSession, data_dir: str, spec_dir: str | None = None) -> DataFrame:
+    """Newcomers' ratings with the features a model trained on the wide table expects, packed into one array.
+
+    ``spec_dir`` holds the specs saved with the training table; without it
+    they are fitted and saved first. The flat table, with the training
+    table's columns in its order, is written beside the result.
+    """
+    out = run_dir(spark, "newcomer_wide_rows")
+    if spec_dir is None:
+        fit_wide_specs(spark, data_dir, out)
+    history = cleaning.clean_ratings(tables(spark, data_dir).newcomer_ratings)
+    flat = write_table(wide_rows(spark, data_dir, history, spec_dir or out, "left"), f"{out}/table")
+    values = [F.col(c).cast("double") for c in flat.columns if c not in ("anime_id", "user_id", "rating")]
+    return flat.select("user_id", "anime_id", F.array(*values).alias("features"), "rating")
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,13 @@ def test_min_best_chunked_equals_single_pass(spark, sf0001):
     many = sorted(map(tuple, top_matches(users, users, max_chunk_bytes=8 * 12 * 40, **kw).collect()))
     assert one == many
     assert 0 < len({r[0] for r in one}) < users.count()
+
+
+def test_cosine_scorer_beats_the_mean_label(spark, odd):
+    got = EV.train_cosine_scorer(spark, odd).toPandas()
+    label, p = got["label"].to_numpy(), got["prediction"].to_numpy().clip(1e-9, 1 - 1e-9)
+
+    def entropy(q):
+        return -(label * np.log(q) + (1 - label) * np.log(1 - q)).mean()
+
+    assert ((p > 0) & (p < 1)).all() and entropy(p) < entropy(np.full(len(label), label.mean())) + 1e-3

@@ -96,14 +96,18 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit(docs: DataFrame, sample: int = 500, size: int = 12_000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Learn the filters from at most ``sample`` texts of each language, chosen by a hash of their ids.
 
+    Null texts teach nothing, though they count towards ``sample``.
     A language's filter takes its ``size`` commonest n-grams, without those
     that are over four times as common in another language.
     """
     python_workers_see_package(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(3), id_col).alias("at"))
+    # Only ids with low hashes, about four times as many as wanted, are sorted; so a common language fills no task.
+    counts = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("of")))  # one row a language
+    low = labelled.join(counts, "lang").where(F.col("at") / 2.0**64 + 0.5 <= 4.0 * sample / F.col("of"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy("at", "id"))
-    chosen = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(3), id_col).alias("at")).withColumn(
-        "n", order).where(F.col("n") <= sample).select("id", "lang").distinct()
+    chosen = low.withColumn("n", order).where(F.col("n") <= sample).select("id", "lang").distinct()
     texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), ["id", "lang"])  # at most ``sample`` ids a language
 

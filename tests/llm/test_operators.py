@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.llm import fingerprints, jobs, language, mixing, packing, quality, search, sharding, urls
+from ratewise.llm import fingerprints, jobs, language, mixing, packing, quality, search, sharding, topics, urls
 
 DOCS = "doc_id long, text string, lang string, source string, size int, shard int"
 
@@ -140,6 +140,42 @@ def test_related_documents_are_packed_together():
     assert np.mean([len(t) for t in windows.values()]) < 1.6
 
 
+def test_related_documents_meet_from_all_over_the_table(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 64)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60 * 30)]
+    rows = [(8 * t + k, " ".join(rng.choices(words[30 * t : 30 * t + 30], k=24))) for t in range(60) for k in range(8)]
+    # Every partition holds one document of each topic.
+    table = spark.createDataFrame(spark.sparkContext.parallelize(sorted(rows, key=lambda r: r[0] % 8), 8), "doc_id long, text string")
+    windows = defaultdict(set)
+    for r in packing.pack(table, length=256).collect():
+        windows[r["sequence_id"]].add(r["doc_id"] // 8)
+    assert np.mean([len(t) for t in windows.values()]) < 2.5
+
+
+def test_all_tokens_of_a_seed_count():
+    rng = np.random.default_rng(2)
+    docs = [np.minimum(rng.zipf(1.3, 200), 3000).astype(np.uint32) for _ in range(80)]
+    sets, sizes = [Counter(d.tolist()) for d in docs], [len(d) for d in docs]
+    df = Counter(t for s in sets for t in s)
+    idf = {t: np.log1p((80 - n + 0.5) / (n + 0.5)) if n > 1 else 0 for t, n in df.items()}
+    expected = [sum(idf[t] * s[t] * 2.2 / (s[t] + 1.2 * (0.25 + 0.75 * n / np.mean(sizes))) for t in sets[0] if t in s) for s, n in zip(sets, sizes)]
+    assert len(sets[0]) > 40
+    index = packing.Index(docs)
+    assert index.neighbours(index.found[0]) == pytest.approx(expected, rel=1e-4)
+    assert index.neighbours(index.found[0], 0) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_large_group_of_copies_is_dealt_over_several_shards():
+    rng = np.random.default_rng(3)
+    weights = topics.rarity([])
+    copy = topics.vector(rng.integers(0, 5000, 200), weights)
+    vectors = np.array([copy] * 300 + [topics.vector(rng.integers(0, 5000, 200), weights) for _ in range(300)])
+    shards = topics.Shards(vectors, np.full(600, 1 / 50), 20)
+    sizes = Counter(shards.shard(v, n) for n, v in enumerate(vectors))
+    assert len(sizes) >= 12 and max(sizes.values()) <= 60
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(search, "BLOCK", 40)

@@ -77,11 +77,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, tre
     python_workers_see_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    depth, pool = prefix_length(threshold, trees, recall), 128
+    depth = prefix_length(threshold, trees, recall)
+    pool = trees * depth  # no value serves two trees, so that their misses are independent
     rng = np.random.default_rng(seed)
     factors = (rng.integers(1, 1 << 32, pool, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
     shifts = rng.integers(0, 1 << 32, pool, dtype=np.uint64).astype(np.uint32)
-    branches = np.stack([rng.permutation(pool)[:depth] for _ in range(trees)])
+    branches = np.arange(pool).reshape(trees, depth)
 
     def sign(batches):
         for batch in (part for b in batches for part in slices(b, "text")):

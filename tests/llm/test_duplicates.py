@@ -70,6 +70,15 @@ def test_prefix_shortens_until_the_recall_is_met():
     assert 1 - (1 - 0.8**depth) ** 40 >= 0.999 > 1 - (1 - 0.8 ** (depth + 1)) ** 40
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    rng, texts = random.Random(8), []
+    for i in range(0, 10_000, 2):
+        words = [f"{rng.getrandbits(60):x}" for _ in range(10)]
+        texts += [(i, " ".join(words[:9])), (i + 1, " ".join(words[1:]))]  # 8 of 10 words are common
+    found = nd.near_duplicates(rows_of(spark, texts), threshold=0.8, ngram=1)
+    assert found.where("n_links = 0").count() / 10_000 < 0.002
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}

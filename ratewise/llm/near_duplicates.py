@@ -1,11 +1,11 @@
-"""Near duplicates by the Jaccard similarity of word n-grams, found with a MinHash LSH forest.
+"""Near duplicates by the Jaccard similarity of word n-grams, found with MinHash LSH.
 
 Every distinct set of n-grams gets a signature of MinHash values. Each tree
-of the forest orders the signatures by its own choice of values; sets that
-share a node (the same first values) in any tree are candidates. A node's
-prefix is shortened from ``MAX_DEPTH`` values until pairs at the threshold
-share a node in some tree with the target probability. Candidates are then
-compared by their full sets, so no reported link is a false one.
+hashes values of its own, as many for every tree, into one node; sets that
+share a node in any tree are candidates. The number of values is the largest
+up to ``MAX_DEPTH`` with which pairs at the threshold share a node in some
+tree with the target probability. Candidates are then compared by their full
+sets, so no reported link is a false one.
 """
 
 from __future__ import annotations

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import language, mixing, packing, quality, sharding, urls
+from ratewise.llm import centroids, language, mixing, packing, quality, sharding, urls
+from ratewise.llm.infill import fill_in_middle, restore
 from ratewise.llm.near_duplicates import near_duplicates
+from ratewise.llm.near_vectors import near_vectors
 from ratewise.llm.repeats import remove_repeats
 from ratewise.llm.search import top_inner_products
 
@@ -70,3 +72,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return urls.judge(pages, urls.rule_table(spark, urls.site_rules(SITES))).select("page_id", "host", "path", "rule", "verdict")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with checksums of it and of the text rebuilt from it."""
+    examples = fill_in_middle(_table(spark, folder, "documents"))
+    back = restore(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                           F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among eight, and how closely the clusters fit."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near duplicates, and which of them stands for the group."""
+    return near_vectors(_table(spark, folder, "embeddings"))

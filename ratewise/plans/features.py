@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import vectors
+from ratewise.functions.randomness import unit_draw_sql
 from ratewise.operators import cleaning, features
 from ratewise.operators.indexing import frequency_index
-from ratewise.plans.common import clean_ratings, store, tables
+from ratewise.operators.models import shuffled_positions, split_labels
+from ratewise.plans.common import clean_ratings, log, store, tables
 from ratewise.session import run_dir, write_table
 
 USER_SPEC_FEATURES = ["gender", "birthday", "days_watched", "completed", "episodes_watched", "mean_score"]
@@ -179,6 +182,39 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neural_training_vectors(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Every clean rating with its user's and its title's vector, a 0-1 label and a train or test mark.
+
+    The vectors hold the saved spec's values in slot order, unclipped; users
+    without a profile and titles outside the catalog get zeros, so no rating
+    is lost. How many vectors hold a value outside 0 to 1 is counted while
+    the table is written, logged, and stored next to it as ``report``.
+    """
+    out = run_dir(spark, "neural_training_vectors")
+    rows = split_labels(clean_ratings(spark, data_dir), {"train": 0.8, "test": 0.2}, seed, salt="neural")
+    sides = (("anime_id", "title_vector", _item_inputs(spark, data_dir), ITEM_SPEC_FEATURES),
+             ("user_id", "user_vector", _user_inputs(spark, data_dir), USER_SPEC_FEATURES))
+    for key, name, inputs, names in sides:
+        spec = _spec_rows(spark, data_dir, names)
+        packed = features.pack(inputs, key, spec).withColumnRenamed("features", name)
+        rows = rows.join(packed, key, "left").withColumn(name, F.coalesce(name, F.lit([0.0] * len(spec)).cast("array<double>")))
+    seen = Observation("vectors outside 0 to 1")
+    rows = rows.select("user_id", "anime_id", "user_vector", "title_vector", ((F.col("rating") - F.lit(1.0)) / F.lit(9.0)).alias("label"), "split").observe(
+        seen, F.count(F.lit(1)).alias("ratings"), *[F.count_if(vectors.out_of_range(c)).alias(c) for c in ("user_vector", "title_vector")])
+    table = write_table(rows, f"{out}/table")
+    report = seen.get
+    log.info("neural_training_vectors: %d ratings; values outside 0 to 1 in %d user and %d title vectors",
+             report["ratings"], report["user_vector"], report["title_vector"])
+    write_table(spark.createDataFrame([tuple(report.values())], ", ".join(f"{c} bigint" for c in report)), f"{out}/report")
+    return table
+
+
+def shuffled_training_batches(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 100) -> DataFrame:
+    """The training examples in a repeatable random order, cut into batches of ``size`` rows and stored in that order."""
+    placed = shuffled_positions(training_examples(spark, data_dir), "position", seed)
+    return store(spark, placed.withColumn("batch", F.floor(F.col("position") / F.lit(size))), "shuffled_training_batches")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _PROFILES = "profiles AS (SELECT DISTINCT * FROM user_details)"
@@ -327,3 +363,30 @@ WHERE s.feature IN ({", ".join(f"'{f}'" for f in ITEM_SPEC_FEATURES)})"""
 
 
 ITEM_FEATURE_ROWS_SQL = _item_rows_sql()
+
+
+def _packed_sql(rows_sql: str, key: str) -> str:
+    value = "CASE WHEN value IS NULL OR isnan(value) THEN 0.0 ELSE value END"
+    return f"SELECT {key}, list({value} ORDER BY slot) AS v FROM ({rows_sql}) GROUP BY {key}"
+
+
+def _zeros_sql(names: list[str]) -> str:
+    listed = ", ".join(f"'{n}'" for n in names)
+    return f"(SELECT list(CAST(0 AS DOUBLE)) FROM embed_spec WHERE feature IN ({listed}))"
+
+
+NEURAL_TRAINING_VECTORS_SQL = f"""WITH clean AS (
+  SELECT user_id, anime_id, avg(rating) AS rating FROM user_scores
+  WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+  GROUP BY user_id, anime_id),
+u AS ({_packed_sql(USER_FEATURE_ROWS_SQL, "user_id")}),
+t AS ({_packed_sql(ITEM_FEATURE_ROWS_SQL, "anime_id")})
+SELECT c.user_id, c.anime_id, coalesce(u.v, {_zeros_sql(USER_SPEC_FEATURES)}) AS user_vector,
+       coalesce(t.v, {_zeros_sql(ITEM_SPEC_FEATURES)}) AS title_vector, (rating - 1) / 9 AS label,
+       CASE WHEN {unit_draw_sql("neural:42", "c.user_id", "c.anime_id")} < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM clean c LEFT JOIN u USING (user_id) LEFT JOIN t USING (anime_id)"""
+
+SHUFFLED_TRAINING_BATCHES_SQL = f"""WITH placed AS (
+  SELECT *, row_number() OVER (ORDER BY {unit_draw_sql("order:100", "user_id", "anime_id")}, user_id, anime_id) - 1 AS position
+  FROM ({TRAINING_EXAMPLES_SQL}))
+SELECT *, position // 1000 AS batch FROM placed"""

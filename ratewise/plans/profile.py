@@ -11,6 +11,7 @@ from ratewise.operators.models import split_labels
 from ratewise.plans.common import catalog_rows, clean_ratings as _clean, log, store, tables
 from ratewise.plans.sampling import SPLIT_WEIGHTS, TRAIN_TEST_SPLIT_SQL
 from ratewise.session import run_dir, write_table
+from ratewise.sources.csv import import_csv
 
 PROFILE_COUNTERS = ["days_watched", "mean_score", "completed", "episodes_watched"]
 ALL_COUNTERS = [
@@ -261,6 +262,13 @@ def star_join_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_csv_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Import raw CSV files from elsewhere: every record once, damaged ones with only ``raw``, the text as it stands in the file."""
+    found = import_csv(spark, path, run_dir(spark, "import_csv_dump"))
+    log.info("import_csv_dump: %d good and %d damaged records in %s", found.good_count, found.damaged_count, found.folder)
+    return found.good.unionByName(found.damaged, allowMissingColumns=True)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what each profile returns; the test suite compares the jobs with it.
 

@@ -30,23 +30,26 @@ def decode_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_writes(decoded: DataFrame) -> DataFrame:
-    """Per (user, title), the rating of the write with the largest ``seq``.
+    """Per (user, title), the rating of the write with the largest ``seq``, and what else ``decoded`` says of it.
 
     ``max_by`` is a partial aggregate, so repeated writes of a hot key
     collapse on the map side before the shuffle.
     """
+    others = [c for c in decoded.columns if c not in ("user_id", "anime_id", "rating", "seq")]
     return decoded.groupBy("user_id", "anime_id").agg(
-        F.max_by("rating", "seq").alias("rating"), F.max("seq").alias("seq")
+        F.max_by("rating", "seq").alias("rating"), F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in others]
     )
 
 
 def merge_ratings(clean: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Clean ratings updated by decoded writes; the latest write wins (``last_seq`` NULL if none)."""
-    latest = latest_writes(decoded).select(
-        "user_id", "anime_id", F.col("rating").alias("_w"), F.col("seq").alias("last_seq")
-    )
+    """Clean ratings updated by decoded writes; the latest write wins (``last_seq`` NULL if none).
+
+    Other columns of ``decoded`` come along, NULL for ratings that no write changed.
+    """
+    latest = latest_writes(decoded).withColumnsRenamed({"rating": "_w", "seq": "last_seq"})
+    others = [c for c in latest.columns if c not in ("user_id", "anime_id", "_w", "last_seq")]
     return clean.join(latest, ["user_id", "anime_id"], "full").select(
-        "user_id", "anime_id", F.coalesce(F.col("_w"), F.col("rating")).alias("rating"), "last_seq"
+        "user_id", "anime_id", F.coalesce(F.col("_w"), F.col("rating")).alias("rating"), "last_seq", *others
     )
 
 

@@ -8,9 +8,14 @@ parallel: one file per partition, never funnelled through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewise.operators.cleaning import sanitize_columns
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,7 +40,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     Doubles are first rendered as text that parses back to the same value,
     so no precision is lost in the file.
     """
-    from pyspark.sql import functions as F
     from pyspark.sql.types import DoubleType, FloatType
 
     cols = []
@@ -73,8 +77,6 @@ def differences(expected: DataFrame, actual: DataFrame, key: list[str]) -> int:
     One full outer join on the key, with NULL-safe comparisons of the other
     columns, instead of two set differences over every column.
     """
-    from pyspark.sql import functions as F
-
     others = [c for c in expected.columns if c not in key]
     a = expected.select(*key, *[F.col(c).alias(f"a_{c}") for c in others], F.lit(True).alias("_in_a"))
     b = actual.select(*key, *[F.col(c).alias(f"b_{c}") for c in others], F.lit(True).alias("_in_b"))
@@ -84,3 +86,63 @@ def differences(expected: DataFrame, actual: DataFrame, key: list[str]) -> int:
         differs = differs | ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     # Repeated keys on one side would hide in the join; the row counts catch them.
     return joined.filter(differs).count() + abs(expected.count() - actual.count())
+
+
+#: Files from elsewhere: an empty field is NULL, and a record that does not fit the columns is kept as it stands.
+_FOREIGN = {**_OPTIONS, "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE", "columnPruning": "false"}
+
+
+@dataclass
+class Import:
+    """What an import stored: both kinds of records in ``folder``, by the column ``damaged``, and how many there are."""
+
+    folder: str
+    good: DataFrame
+    damaged: DataFrame
+    good_count: int
+    damaged_count: int
+
+
+def infer_types(texts: DataFrame, number_share: float = 0.9) -> dict[str, str]:
+    """A type for every text column, from all of its values.
+
+    A column holds numbers if at least ``number_share`` of its non-empty
+    values do, so a few damaged values don't turn it into text. It is
+    ``bigint`` if all its numbers are whole and have no decimal point.
+    """
+
+    def counts(c: str) -> Column:
+        number = F.col(f"`{c}`").try_cast("double").isNotNull()
+        whole = F.col(f"`{c}`").try_cast("bigint").isNotNull() & ~F.contains(F.col(f"`{c}`"), F.lit("."))
+        return F.struct(F.count(f"`{c}`").alias("values"), F.count_if(number).alias("numbers"), F.count_if(whole).alias("whole")).alias(c)
+
+    found = texts.agg(*map(counts, texts.columns)).first()
+    types = {}
+    for name, n in zip(texts.columns, found):
+        if not n["values"] or n["numbers"] < number_share * n["values"]:
+            types[name] = "string"
+        else:
+            types[name] = "bigint" if n["whole"] == n["numbers"] else "double"
+    return types
+
+
+def import_csv(spark: SparkSession, path: str, out: str, raw_col: str = "raw") -> Import:
+    """Import a folder of headered CSV files from elsewhere into the new folder ``out``, without losing a record.
+
+    Column types are inferred from the files and column names cleaned. A
+    record is damaged if its number of fields is not the header's, or if it
+    has text where a column holds numbers. Good records are stored in
+    ``out/damaged=false``, damaged ones, as they stand in the file, in
+    ``out/damaged=true``. All files must have the same header.
+    """
+    texts = spark.read.options(**_FOREIGN).csv(path)
+    types = infer_types(texts)
+    schema = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in types.items())).add(raw_col, "string")
+    records = spark.read.schema(schema).options(**_FOREIGN, columnNameOfCorruptRecord=raw_col).csv(path)
+    damaged = F.col(raw_col).isNotNull()
+    seen = Observation("imported records")
+    clean = sanitize_columns(records)
+    rows = clean.select(*[F.when(~damaged, F.col(c)).alias(c) for c in clean.columns[:-1]], raw_col, damaged.alias("damaged"))
+    rows.observe(seen, F.count_if(~damaged).alias("good"), F.count_if(damaged).alias("damaged")).write.partitionBy("damaged").parquet(out)
+    stored = spark.read.schema(rows.schema).parquet(out)
+    return Import(out, stored.where("not damaged").drop("damaged", raw_col), stored.where("damaged").select(raw_col), seen.get["good"], seen.get["damaged"])

@@ -14,6 +14,8 @@ CASES = [
     (FJ.packed_user_vectors, FJ.PACKED_USER_VECTORS_SQL, ["user_id"]),
     (FJ.embed_new_users, FJ.EMBED_NEW_USERS_SQL, ["user_id", "anime_id"]),
     (FJ.training_examples, FJ.TRAINING_EXAMPLES_SQL, ["user_id", "anime_id"]),
+    (FJ.neural_training_vectors, FJ.NEURAL_TRAINING_VECTORS_SQL, ["user_id", "anime_id"]),
+    (FJ.shuffled_training_batches, FJ.SHUFFLED_TRAINING_BATCHES_SQL, ["position"]),
     (FJ.fit_user_feature_spec, FJ.FIT_USER_FEATURE_SPEC_SQL, ["slot"]),
     (FJ.fit_item_feature_spec, FJ.FIT_ITEM_FEATURE_SPEC_SQL, ["slot"]),
     (FJ.item_feature_rows, FJ.ITEM_FEATURE_ROWS_SQL, ["anime_id", "slot"]),

@@ -127,3 +127,4 @@ def test_only_the_capital_word_means_no_genres(spark):
 
     rows = spark.createDataFrame([(1, "UNKNOWN"), (2, "Unknown"), (3, "Drama, Action")], "anime_id long, genres string")
     assert sorted(tuple(r) for r in title_genres(rows).collect()) == [(2, "Unknown"), (3, "Action"), (3, "Drama")]
+    assert sorted(tuple(r) for r in title_genres(rows, ("UNKNOWN", "Unknown")).collect()) == [(3, "Action"), (3, "Drama")]

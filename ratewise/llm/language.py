@@ -161,6 +161,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text")
     text = F.col(text_col)
     letters = text.isNotNull() & text.rlike(r"\p{L}")
     known = letters & F.lit(bool(filters.languages))
-    return docs.withColumn("_found", predict(text)).withColumns({
+    # Spark copies a deterministic function into filters on its result, and every text would be scored twice.
+    return docs.withColumn("_found", predict.asNondeterministic()(text)).withColumns({
         "lang_pred": F.when(known, F.col("_found.lang")).otherwise("und"),
         "score": F.when(known, F.col("_found.score")).otherwise(0.0)}).drop("_found")

@@ -37,8 +37,9 @@ def features(texts: pa.Array) -> np.ndarray:
         kinds[[ord(c) for c in chars]] = n
     kinds[[b for b in range(33, 127) if not chr(b).isalnum() and not kinds[b]]] = 6
     share = np.bincount(row * 7 + kinds[data], minlength=rows * 7).reshape(rows, 7)[:, 1:] / np.maximum(size, 1)[:, None]
-    pair = mix(data[:-1].astype(np.uint64) << np.uint64(8) | data[1:]) % np.uint64(PAIRS)
-    pairs = np.bincount(row[:-1] * PAIRS + pair.astype(np.int64), minlength=rows * PAIRS).reshape(rows, PAIRS) / np.maximum(size, 1)[:, None]
+    within = np.flatnonzero(row[:-1] == row[1:])  # a text's last byte and the next text's first are no pair
+    pair = mix(data[within].astype(np.uint64) << np.uint64(8) | data[within + 1]) % np.uint64(PAIRS)
+    pairs = np.bincount(row[within] * PAIRS + pair.astype(np.int64), minlength=rows * PAIRS).reshape(rows, PAIRS) / np.maximum(size, 1)[:, None]
     distinct = np.array([len(np.unique(words.hash[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]) if rows else np.zeros(0)
     own = np.stack([np.log1p(size), np.log1p(count), size / np.maximum(count, 1) / 10, distinct / np.maximum(count, 1)], 1)
     return np.concatenate((own, share * 4, np.sqrt(pairs)), 1).astype(np.float32)

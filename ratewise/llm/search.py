@@ -20,7 +20,7 @@ from ratewise.session import python_workers_see_package
 #: Segments at each level.
 LEVELS = (1, 4, 16)
 #: Vectors in a packed block of queries and of candidates.
-QUERY_BLOCK, BLOCK = 1024, 8192
+QUERY_BLOCK, BLOCK = 1024, 2048
 
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -88,8 +88,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Components x count as floor(scale * x). Queries are the rows for which
     ``is_query`` holds; a row is no candidate for itself, nor for rows with
     its id. Equal scores go to the smaller id. Rows with a null id, vector or
-    component, or one that isn't finite, take no part; neither do empty
-    vectors. A shorter vector counts as filled up with zeros. Scores are
+    component, or one that isn't finite, take no part. A shorter vector, an
+    empty one too, counts as filled up with zeros. Scores are
     64-bit integers. Queries with the same id are one, with the smallest of
     their vectors. Other columns are ignored.
 
@@ -99,7 +99,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     lanes = lanes or int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     python_workers_see_package(vectors.sparkSession)
     finite = F.forall(F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & finite).select(
+    rows = vectors.where(F.col(id_col).isNotNull() & finite).select(
         F.col(id_col).alias("id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("vector"), is_query.alias("asks"))
     candidates = _blocks(rows, BLOCK).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
     queries = _blocks(rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector")), QUERY_BLOCK).toDF("q_ids", "q_vectors", "q_dims").withColumn(
@@ -108,12 +108,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             own, asked = _matrix(row["vectors"], row["dims"]), _matrix(row["q_vectors"], row["q_dims"])
-            width = max(own.shape[1], asked.shape[1])
+            width = max(1, own.shape[1], asked.shape[1])
             own, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (own, asked))
             names = np.frombuffer(row["q_ids"], np.int64)
             q, ids, scores = best_in_block(asked, names, own, np.frombuffer(row["ids"], np.int64), k)
             yield pa.RecordBatch.from_arrays([pa.array(names[q]), pa.array(ids), pa.array(scores)], ["query_id", "id", "score"])
 
-    found = queries.join(candidates, "lane").drop("lane").mapInArrow(search, "query_id long, id long, score long")
+    # A stated number of partitions keeps Spark from merging these few heavy rows into fewer tasks than there are cores.
+    found = queries.repartition(lanes, "lane").join(candidates.repartition(lanes, "lane"), "lane").drop("lane").mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,12 +185,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     rows += [(300 + i, rows[0][1]) for i in range(50)]  # ties
     odd = [(900, None), (950, []), (1000, [float("nan")] * 24), (1050, [None] * 24), (1100, [float("inf")] * 24), (None, rows[0][1])]
     table = spark.createDataFrame([(i, v, 1, 1) for i, v in rows + odd], "vec_id long, embedding array<float>, id int, score int").repartition(3)
-    whole = np.floor(256 * np.array([v for _, v in rows], np.float32).astype(float)).astype(np.int64)
+    ids = np.array([i for i, _ in rows] + [950])
+    whole = np.floor(256 * np.array([v for _, v in rows] + [[0.0] * 24], np.float32).astype(float)).astype(np.int64)  # an empty vector is all zeros
     expected = []
-    for i in range(0, 350, 50):
-        scores = whole @ whole[i]
-        order = [j for j in np.lexsort((np.arange(350), -scores)) if j != i][:5]
-        expected += [(i, n + 1, j, scores[j]) for n, j in enumerate(order)]
+    for q in np.flatnonzero(ids % 50 == 0):
+        scores = whole @ whole[q]
+        order = [j for j in np.lexsort((ids, -scores)) if j != q][:5]
+        expected += [(ids[q], n + 1, ids[j], scores[j]) for n, j in enumerate(order)]
     got = search.top_inner_products(table, F.col("vec_id") % 50 == 0)
     assert sorted(tuple(r) for r in got.collect()) == expected
     assert search.top_inner_products(table.limit(0), F.lit(True)).collect() == []
@@ -227,6 +229,12 @@ def test_quality_of_held_out_texts_and_sparse_sites(spark):
     assert quality.classify(docs.limit(0), quality.fit(docs, labels), F.col("source"), F.col("lang")).collect() == []
 
 
+def test_quality_features_do_not_depend_on_the_texts_beside():
+    texts = ["ab", "", "Cd. e", None, "zz top", "é"]
+    together = quality.features(pa.array(texts, pa.string()))
+    assert all((together[i] == quality.features(pa.array([t], pa.string()))[0]).all() for i, t in enumerate(texts))
+
+
 def test_url_rules(spark):
     expected = {
         "http://a.example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of a source that one window orders; larger sources are laid out in several parts.
-PART_DOCS = 20_000
+PART_DOCS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -1,13 +1,13 @@
 """Exact top-k matching of factor vectors, without a cross join.
 
 Scoring every query vector against every candidate is the heart of
-recommendation and similarity search. The candidate side is shipped to the
-executors as a broadcast NumPy matrix, in chunks whose byte size is checked
-first, and the query side stays partitioned: each task scores its Arrow
-batches with vectorised arithmetic and emits only its top-k rows. When the
-candidates do not fit in one chunk, each chunk is a separate pass and a
-per-query ``row_number`` merges the partial lists. No pair table is ever
-materialised.
+recommendation and similarity search. The queries are dealt out over tasks,
+and every task gets the candidates first, which it keeps as one NumPy matrix.
+Then its queries stream by in Arrow batches, are scored with vectorised
+arithmetic, and leave only their top-k rows behind. When the candidates are
+too many for one task, they are split into chunks that meet the queries in
+tasks of their own, and a per-query ``row_number`` merges the partial lists.
+No pair table is ever materialised, and no vector passes through Spark's driver.
 
 Ties are broken by candidate id ascending. Scores are summed left to right
 in double precision, the same order as ``ratewise.functions.vectors.dot``.
@@ -24,17 +24,49 @@ from pyspark.sql import functions as F
 
 from ratewise.session import python_workers_see_package
 
-# Upper bound for one broadcast chunk of candidate vectors.
+# Upper bound for the candidate vectors that one task holds.
 MAX_CHUNK_BYTES = 64 << 20
 # Scores held at once by one task: rows of a query block times candidates.
 MAX_BLOCK_CELLS = 1 << 22
 
 
+def _tasks(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal the scoring side out over all cores; small factor files are read as one partition."""
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, *keys)
+    return df.repartition(_tasks(df), *keys)
+
+
+def _meet(queries: DataFrame, candidates: DataFrame, chunks: int) -> DataFrame:
+    """``asks, id, vec, skip``: in every partition one chunk of the candidates, then the queries that meet it.
+
+    Both sides have ``id, vec``; ``skip`` comes from the queries.
+    """
+    lanes = _tasks(queries)
+    lane, chunk = F.pmod(F.xxhash64("id"), F.lit(lanes)), F.pmod(F.xxhash64("id"), F.lit(chunks))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asking = queries.withColumn("asks", F.lit(True)).withColumn("lane", lane).withColumn("chunk", each(chunks))
+    held = candidates.withColumns({"skip": F.lit(None).cast("array<bigint>"), "asks": F.lit(False)}).withColumn("chunk", chunk).withColumn("lane", each(lanes))
+    both = asking.unionByName(held).withColumn("task", (F.col("lane") * chunks + F.col("chunk")).cast("int"))
+    return both.repartitionById(lanes * chunks, "task").sortWithinPartitions("asks").select("asks", "id", "vec", "skip")
+
+
+def _candidates_first(batches: Iterator[pd.DataFrame], dim: int) -> Iterator[tuple[tuple[np.ndarray, np.ndarray], pd.DataFrame]]:
+    """A partition's candidates, sorted by id, with each of its batches of queries."""
+    held, found = [(np.zeros(0, np.int64), np.zeros((0, dim)))], None
+    for pdf in batches:
+        asks = pdf["asks"].to_numpy(bool)
+        if not asks.all():
+            held.append((pdf["id"].to_numpy(np.int64)[~asks], _matrix(pdf["vec"][~asks], dim)))
+        if asks.any():
+            if found is None:
+                ids, vectors = (np.concatenate(x) for x in zip(*held))
+                order, held = np.argsort(ids, kind="stable"), []
+                found = ids[order], vectors[order]
+            yield found, pdf[asks]
 
 
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:
@@ -144,24 +176,11 @@ def best_matches(ids: np.ndarray, q_all: np.ndarray, c_ids: np.ndarray, c_mat: n
         yield rows + lo, cols, vals, rank
 
 
-def _scorer(q_id: str, q_vec: str, skip_col: str | None, k: int, c_ids_b, c_mat_b, c_norm_b,
-            dim: int, measure: str, exclude_self: bool, out_id: str, min_best: float | None = None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c_ids = c_ids_b.value
-        for pdf in batches:
-            ids = pdf[q_id].to_numpy(dtype=np.int64)
-            skipped = [np.zeros(0, np.int64) if x is None else x for x in pdf[skip_col]] if skip_col else None
-            found = best_matches(ids, _matrix(pdf[q_vec], dim), c_ids, c_mat_b.value, c_norm_b.value, k, measure, exclude_self, skipped)
-            for rows, cols, vals, rank in found:
-                if min_best is not None:
-                    best = np.full(len(ids), -np.inf)
-                    top = rank == 1
-                    best[rows[top]] = vals[top]
-                    keep = best[rows] > min_best
-                    rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
-                yield pd.DataFrame({q_id: ids[rows], out_id: c_ids[cols], "score": vals, "rank": rank.astype(np.int32)})
-
-    return run
+def _chunks(candidates: DataFrame, max_chunk_bytes: int) -> tuple[int, int]:
+    """In how many chunks the candidates are held, and the length of their vectors; 0 chunks if there are none."""
+    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
+    dim = int(stats["dim"] or 0)
+    return (-(-int(stats["n"]) * 8 * (dim + 2) // max_chunk_bytes) if dim > 0 else 0), dim
 
 
 def top_matches(
@@ -190,71 +209,54 @@ def top_matches(
     spark = queries.sparkSession
     python_workers_see_package(spark)
     out_id = out_id or cand_id
-    cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
-    stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
-    n_cand, dim = int(stats["n"]), int(stats["dim"] or 0)
+    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"))
+    chunks, dim = _chunks(cands, max_chunk_bytes)
     schema = f"{query_id} bigint, {out_id} bigint, score double, rank int"
-    if n_cand == 0 or dim == 0:
+    if not chunks:
         return spark.createDataFrame([], schema)
-    row_bytes = 8 * (dim + 2)
-    n_chunks = max(1, -(-n_cand * row_bytes // max_chunk_bytes))
-    q_cols = [F.col(query_id), F.col(features)] + ([F.col(skip_col)] if skip_col else [])
-    q = spread(queries.select(*q_cols), query_id)
-    parts = []
-    for chunk in range(n_chunks):
-        part = cands if n_chunks == 1 else cands.filter(
-            F.pmod(F.xxhash64("cid"), F.lit(n_chunks)) == F.lit(chunk)
-        )
-        pdf = part.toPandas().sort_values("cid", kind="stable")
-        c_ids = pdf["cid"].to_numpy(dtype=np.int64)
-        c_mat = _matrix(pdf["vec"], dim)
-        sc = spark.sparkContext
-        c_ids_b, c_mat_b = sc.broadcast(c_ids), sc.broadcast(c_mat)
-        c_norm_b = sc.broadcast(_norms(c_mat))
-        fn = _scorer(query_id, features, skip_col, k, c_ids_b, c_mat_b, c_norm_b, dim, measure,
-                     exclude_self, out_id, min_best if n_chunks == 1 else None)
-        parts.append(q.mapInPandas(fn, schema))
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    skip = F.col(skip_col) if skip_col else F.lit(None).cast("array<bigint>")
+    asking = queries.select(F.col(query_id).alias("id"), F.col(features).alias("vec"), skip.alias("skip"))
+    floor = min_best if chunks == 1 else None
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (c_ids, c_mat), pdf in _candidates_first(batches, dim):
+            ids = pdf["id"].to_numpy(dtype=np.int64)
+            skipped = [np.zeros(0, np.int64) if x is None else x for x in pdf["skip"]] if skip_col else None
+            for rows, cols, vals, rank in best_matches(ids, _matrix(pdf["vec"], dim), c_ids, c_mat, _norms(c_mat), k, measure, exclude_self, skipped):
+                if floor is not None:
+                    best = np.full(len(ids), -np.inf)
+                    best[rows[rank == 1]] = vals[rank == 1]
+                    keep = best[rows] > floor
+                    rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
+                yield pd.DataFrame({query_id: ids[rows], out_id: c_ids[cols], "score": vals, "rank": rank.astype(np.int32)})
+
+    found = _meet(asking, cands, chunks).mapInPandas(score, schema)
+    if chunks == 1:
+        return found
     w = Window.partitionBy(query_id).orderBy(F.desc("score"), F.asc(out_id))
-    out = merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
+    out = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
     if min_best is not None:
         best = F.max(F.when(F.col("rank") == 1, F.col("score"))).over(Window.partitionBy(query_id))
         out = out.withColumn("_best", best).filter(F.col("_best") > F.lit(min_best)).drop("_best")
     return out
 
 
-def _column_scorer(q_id: str, q_vec: str, k: int, c_ids_b, c_mat_b, dim: int, measure: str, out_id: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c_ids = c_ids_b.value
-        c_mat = c_mat_b.value
-        c_norm = _norms(c_mat)
-        n_c = len(c_ids)
-        block = max(1, MAX_BLOCK_CELLS // max(n_c, 1))
-        for pdf in batches:
-            if len(pdf) == 0 or n_c == 0:
-                continue
-            pdf = pdf.sort_values(q_id, kind="stable")
-            ids_all = pdf[q_id].to_numpy(dtype=np.int64)
-            q_all = _matrix(pdf[q_vec], dim)
-            for lo in range(0, len(pdf), block):
-                hi = min(lo + block, len(pdf))
-                q = q_all[lo:hi]
-                q_norm = _norms(q)
-                s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
-                scale = c_norm * (float(q_norm.max()) if len(q_norm) else 0.0) if measure == "dot" else np.ones(n_c)
-                slack = 1e-12 * np.maximum(scale, 1e-300)
-
-                def exact(c, r, q=q, q_norm=q_norm):
-                    return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
-
-                cols, rows, vals, _ = _select(s.T, np.full(n_c, k, dtype=np.int64), exact, slack)
-                yield pd.DataFrame({out_id: c_ids[cols], q_id: ids_all[lo:hi][rows], "score": vals})
-
-    return run
+def best_rows(ids: np.ndarray, q_all: np.ndarray, c_mat: np.ndarray, k: int, measure: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, columns and scores of the ``k`` best rows of each candidate, for one block of rows after the other; ``ids`` ascend."""
+    c_norm = _norms(c_mat)
+    block = max(1, MAX_BLOCK_CELLS // max(len(c_mat), 1))
+    for lo in range(0, len(ids) if len(c_mat) else 0, block):
+        q = q_all[lo : lo + block]
+        q_norm = _norms(q)
+        s = _approx_scores(q, c_mat, measure, q_norm, c_norm)
+        scale = c_norm * (float(q_norm.max()) if len(q_norm) else 0.0) if measure == "dot" else np.ones(len(c_mat))
+        slack = 1e-12 * np.maximum(scale, 1e-300)
+
+        def exact(c, r, q=q, q_norm=q_norm):
+            return _exact_scores(q, c_mat, r, c, measure, q_norm, c_norm)
+
+        cols, rows, vals, _ = _select(s.T, np.full(len(c_mat), k, dtype=np.int64), exact, slack)
+        yield rows + lo, cols, vals
 
 
 def top_rows_per_candidate(
@@ -271,33 +273,24 @@ def top_rows_per_candidate(
     """For each candidate vector, the ``k`` rows scoring highest; ties by row id.
 
     Meant for a small candidate side (a handful of titles against every
-    user): the candidates are broadcast, each task keeps a partial top-k per
-    candidate, and a per-candidate rank merges at most ``k`` rows per task.
-    A candidate side larger than one broadcast chunk is split by id hash
-    into chunks, each a separate pass; every candidate lives in exactly one
-    chunk, so the passes simply add up. Returns ``cand_id, row_id, score, rank``.
+    user): each task keeps a partial top-k per candidate and batch, and a
+    per-candidate rank merges them. Returns ``cand_id, row_id, score, rank``.
     """
     spark = rows.sparkSession
     python_workers_see_package(spark)
-    cands = candidates.select(F.col(cand_id).alias("cid"), F.col(features).alias("vec"))
-    stats = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
-    n_cand, dim = int(stats["n"]), int(stats["dim"] or 0)
-    schema = f"{cand_id} bigint, {row_id} bigint, score double, rank int"
-    if n_cand == 0 or dim == 0:
-        return spark.createDataFrame([], schema)
-    n_chunks = max(1, -(-n_cand * 8 * (dim + 2) // max_chunk_bytes))
-    source = spread(rows.select(row_id, features), row_id)
-    sc = spark.sparkContext
-    parts = []
-    for chunk in range(n_chunks):
-        part = cands if n_chunks == 1 else cands.filter(F.pmod(F.xxhash64("cid"), F.lit(n_chunks)) == F.lit(chunk))
-        pdf = part.toPandas().sort_values("cid", kind="stable")
-        c_ids_b = sc.broadcast(pdf["cid"].to_numpy(dtype=np.int64))
-        c_mat_b = sc.broadcast(_matrix(pdf["vec"], dim))
-        fn = _column_scorer(row_id, features, k, c_ids_b, c_mat_b, dim, measure, cand_id)
-        parts.append(source.mapInPandas(fn, f"{cand_id} bigint, {row_id} bigint, score double"))
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
+    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"))
+    chunks, dim = _chunks(cands, max_chunk_bytes)
+    if not chunks:
+        return spark.createDataFrame([], f"{cand_id} bigint, {row_id} bigint, score double, rank int")
+    asking = rows.select(F.col(row_id).alias("id"), F.col(features).alias("vec"), F.lit(None).cast("array<bigint>").alias("skip"))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (c_ids, c_mat), pdf in _candidates_first(batches, dim):
+            pdf = pdf.sort_values("id", kind="stable")
+            ids = pdf["id"].to_numpy(dtype=np.int64)
+            for found, cols, vals in best_rows(ids, _matrix(pdf["vec"], dim), c_mat, k, measure):
+                yield pd.DataFrame({cand_id: c_ids[cols], row_id: ids[found], "score": vals})
+
+    partial = _meet(asking, cands, chunks).mapInPandas(score, f"{cand_id} bigint, {row_id} bigint, score double")
     w = Window.partitionBy(cand_id).orderBy(F.desc("score"), F.asc(row_id))
     return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))

@@ -15,13 +15,19 @@ and is checkpointed incrementally.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState
 
 from ratewise.functions import records
+from ratewise.session import python_workers_see_package
 from ratewise.sources.tables import SCHEMAS
+from ratewise.streaming.tables import ChangeTable, write_once
 
 
 def record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,17 +53,64 @@ def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQ
     return writer.start()
 
 
+#: Records whose sequence numbers share one row of state.
+RANGE = 1 << 16
+
+
+def unseen(seq: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which places of ``seq`` hold a number for the first time, and the intervals of seen numbers with them added.
+
+    Intervals are sorted and include their ends; neighbouring ones are merged.
+    """
+    numbers, first = np.unique(seq, return_index=True)
+    at = np.searchsorted(begins, numbers, side="right") - 1
+    seen = (at >= 0) & (numbers <= ends[at]) if len(begins) else np.zeros(len(numbers), bool)
+    numbers, first = numbers[~seen], first[~seen]
+    if not len(numbers):
+        return first, begins, ends
+    begins, ends = np.concatenate((begins, numbers)), np.concatenate((ends, numbers))
+    order = np.argsort(begins)
+    begins, ends = begins[order], ends[order]
+    apart = begins[1:] > ends[:-1] + 1
+    return np.sort(first), begins[np.concatenate(([True], apart))], ends[np.concatenate((apart, [True]))]
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each valid rating write once, however often it is delivered: ``seq, user_id, anime_id, rating, written_at``.
+
+    The numbers seen so far are kept as intervals, one row of state for every
+    ``RANGE`` numbers. Invalid records count as seen too, so a log without
+    gaps needs one interval a row.
+    """
+    python_workers_see_package(stream.sparkSession)
+    # pandas has no whole numbers with gaps, so what invalid records lack is filled up.
+    rows = records.with_decoded(stream).select(
+        "seq", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("user_id", "anime_id", "rating")], F.unix_micros("written_at").alias("micros"), "valid")
+    rows = rows.withColumn("range", F.floor(F.col("seq") / F.lit(RANGE))).fillna(0, ["micros"])
+
+    def keep_new(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        begins, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        for pdf in batches:
+            new, begins, ends = unseen(pdf["seq"].to_numpy(np.int64), begins, ends)
+            found = pdf.iloc[new]
+            yield found.loc[found["valid"], ["seq", "user_id", "anime_id", "rating", "micros"]]
+        state.update((begins.tolist(), ends.tolist()))
+
+    found = rows.groupBy("range").applyInPandasWithState(
+        keep_new, "seq bigint, user_id bigint, anime_id bigint, rating double, micros bigint", "begins array<bigint>, ends array<bigint>", "append", "NoTimeout")
+    return found.withColumn("written_at", F.timestamp_micros("micros")).drop("micros")
+
+
 def ingest_ratings(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                    processing_time: str | None = "10 seconds") -> StreamingQuery:
     """Append each distinct valid rating write once to a Parquet table at ``sink``.
 
-    A write delivered twice has the same ``seq``; streaming deduplication on
-    ``seq`` drops the second copy, and the file sink's commit log makes the
-    append exactly-once across restarts.
+    A write delivered twice has the same ``seq``, which drops the second
+    copy, and the file sink's commit log makes the append exactly-once
+    across restarts.
     """
-    rows = decoded_stream(stream).dropDuplicates(["seq"])
     writer = (
-        rows.writeStream.format("parquet")
+        first_deliveries(stream).writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
@@ -78,39 +131,19 @@ def new_pairs(stream: DataFrame, sink: str, checkpoint: str, available_now: bool
     return _run(writer, available_now, processing_time)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path + "/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+#: Micro-batches between two snapshots of a stored table.
+SNAPSHOT_EVERY = 32
 
 
-def write_batch(batch: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``sink/batch_id=<id>`` unless that batch is already committed.
+def ratings_table(path: str, every: int = SNAPSHOT_EVERY, by_title: bool = False) -> ChangeTable:
+    """Current ratings: the write with the largest ``seq`` for each user and title. ``by_title`` lays them out in title buckets."""
+    schema = "user_id bigint, anime_id bigint, rating double, seq bigint" + (", bucket int" if by_title else "")
+    return ChangeTable(path, schema, ("user_id", "anime_id"), "seq", every, ("bucket",) if by_title else ())
 
-    A batch replayed after a failure has the same id and the same input, so
-    skipping a committed batch makes the sink idempotent without deleting
-    anything.
-    """
-    path = f"{sink}/batch_id={batch_id}"
-    if _committed(batch.sparkSession, path):
-        return
-    writer = batch.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
 
-
-#: Stored tables are read with declared columns, as a batch without valid ratings leaves no file to infer them from.
-UPDATES = "user_id bigint, anime_id bigint, rating double, seq bigint, batch_id bigint"
-TITLE_STATS = "anime_id bigint, users bigint, mean_rating double, batch_id bigint"
-
-
-def latest_from_updates(updates: DataFrame) -> DataFrame:
-    """Current rating per (user, title) from update rows: the row with the largest ``seq``."""
-    best = updates.groupBy("user_id", "anime_id").agg(F.max(F.struct("seq", "rating")).alias("_b"))
-    return best.select("user_id", "anime_id", F.col("_b.rating").alias("rating"), F.col("_b.seq").alias("seq"))
+def stats_table(path: str, every: int = SNAPSHOT_EVERY) -> ChangeTable:
+    """Current statistics of every title, from the last micro-batch that touched it."""
+    return ChangeTable(path, "anime_id bigint, users bigint, mean_rating double, as_of bigint", ("anime_id",), "as_of", every)
 
 
 def _latest_updates(stream: DataFrame) -> DataFrame:
@@ -120,53 +153,45 @@ def _latest_updates(stream: DataFrame) -> DataFrame:
 
 
 def latest_ratings(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                   processing_time: str | None = "10 seconds") -> StreamingQuery:
-    """Keep the current rating of every key; each micro-batch appends the keys that changed.
+                   processing_time: str | None = "10 seconds", every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Keep the current rating of every key; each micro-batch stores the keys that changed.
 
     Read the table with ``read_latest`` to see one row per key.
     """
-    writer = (
-        _latest_updates(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
-    )
+    table = ratings_table(sink, every)
+    writer = _latest_updates(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.add)
     return _run(writer, available_now, processing_time)
 
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The current-ratings table written by ``latest_ratings``: one row per key."""
-    return latest_from_updates(spark.read.schema(UPDATES).parquet(sink))
+    return ratings_table(sink).read(spark)
 
 
 TITLE_BUCKETS = 256
 
 
-def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoint: str,
-                available_now: bool = True, processing_time: str | None = "10 seconds") -> StreamingQuery:
+def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoint: str, available_now: bool = True,
+                processing_time: str | None = "10 seconds", every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Per-title users and mean current rating, refreshed for the titles each micro-batch touches.
 
-    Each batch appends its changed keys to the current-ratings table, then
-    recomputes the statistics of only the touched titles from that table
-    and appends them under the batch id; ``read_title_stats`` keeps the
-    newest row per title. The current table is laid out by title bucket, so
-    the recomputation reads only the buckets the batch touched.
+    Each batch stores its changed keys in the current-ratings table, then
+    recomputes the statistics of only the touched titles from that table.
+    The table is laid out by title bucket, so only the buckets that the batch
+    touched are read, and only from the last snapshot on.
     """
     spark = stream.sparkSession
     bucket = F.pmod(F.xxhash64("anime_id"), F.lit(TITLE_BUCKETS)).cast("int")
+    ratings, statistics = ratings_table(current_sink, every, by_title=True), stats_table(stats_sink, every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", bucket).persist()
-        write_batch(batch, current_sink, batch_id, ["bucket"])
-        touched = batch.select("anime_id").distinct()
+        ratings.add(batch, batch_id)
         # At most TITLE_BUCKETS values, so the list is small at any scale.
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        stored = spark.read.schema(UPDATES + ", bucket int").parquet(current_sink).filter(F.col("bucket").isin(buckets))
-        current = latest_from_updates(stored).join(touched, "anime_id", "left_semi")
-        stats = current.groupBy("anime_id").agg(
-            F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating")
-        )
-        write_batch(stats, stats_sink, batch_id)
+        current = ratings.read(spark, F.col("bucket").isin(buckets)).join(batch.select("anime_id").distinct(), "anime_id", "left_semi")
+        stats = current.groupBy("anime_id").agg(F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating"))
+        statistics.add(stats.withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
         batch.unpersist()
 
     writer = (
@@ -180,9 +205,7 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
 
 def read_title_stats(spark: SparkSession, stats_sink: str) -> DataFrame:
     """The newest statistics row per title."""
-    rows = spark.read.schema(TITLE_STATS).parquet(stats_sink)
-    best = rows.groupBy("anime_id").agg(F.max(F.struct("batch_id", "users", "mean_rating")).alias("_b"))
-    return best.select("anime_id", F.col("_b.users").alias("users"), F.col("_b.mean_rating").alias("mean_rating"))
+    return stats_table(stats_sink).read(spark).drop("as_of")
 
 
 def batch_stats(stream: DataFrame, sink: str, checkpoint: str, preview: int = 5, available_now: bool = True,
@@ -206,7 +229,7 @@ def batch_stats(stream: DataFrame, sink: str, checkpoint: str, preview: int = 5,
             "rows bigint, valid_rows bigint, min_seq bigint, max_seq bigint, "
             "preview array<struct<seq:bigint,key:string,value:string>>",
         )
-        write_batch(out, sink, batch_id)
+        write_once(out, f"{sink}/batch_id={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now, processing_time)

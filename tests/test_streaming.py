@@ -105,3 +105,52 @@ def test_title_stats_start_with_a_batch_without_ratings(spark, tmp_path):
     spark.createDataFrame([(2, "1_7", "8", when)], SCHEMAS["rating_records"]).write.mode("append").parquet(log)
     run()
     assert [tuple(r) for r in ratings.read_title_stats(spark, str(tmp_path / "stats")).collect()] == [(7, 1, 8.0)]
+
+
+def test_tables_stay_right_across_snapshots(spark, tmp_path):
+    from ratewise.streaming import ratings
+
+    log = str(tmp_path / "log")
+    for n, rows in enumerate((FIRST, SECOND, THIRD, SECOND, FIRST)):
+        _write(spark, log, str(n), rows)
+        stream = lambda: ratings.record_stream(spark, f"{log}/*", 1)
+        ratings.latest_ratings(stream(), str(tmp_path / "latest"), str(tmp_path / "c1"), every=2).awaitTermination()
+        ratings.title_stats(stream(), str(tmp_path / "now"), str(tmp_path / "stats"), str(tmp_path / "c2"), every=2).awaitTermination()
+    want = {tuple(r) for r in latest_writes(decode(_all(spark))).collect()}
+    table = ratings.ratings_table(str(tmp_path / "latest"), 2)
+    assert {tuple(r) for r in table.read(spark).collect()} == want
+    assert len(list((tmp_path / "latest" / "snapshots").iterdir())) == 2
+    files = table.read(spark).inputFiles()  # the last snapshot and the one batch after it
+    assert files and all("/snapshots/1/" in f or "/changes/2/" in f for f in files)
+    stats = {tuple(r) for r in ratings.stats_table(str(tmp_path / "stats"), 2).read(spark).drop("as_of").collect()}
+    assert stats == {(10, 2, 8.75), (11, 2, 4.5), (12, 1, 11.0)}
+
+
+def test_a_replayed_batch_is_not_stored_twice(spark, tmp_path):
+    from ratewise.streaming.tables import ChangeTable
+
+    table = ChangeTable(str(tmp_path), "id int, version int", ("id",), "version", every=1)
+    for _ in range(2):
+        table.add(spark.createDataFrame([(1, 1)], table.schema), 0)
+    assert spark.read.parquet(f"{tmp_path}/changes/0").count() == spark.read.parquet(f"{tmp_path}/snapshots/0").count() == 1
+    assert [tuple(r) for r in table.read(spark).collect()] == [(1, 1)]
+
+
+def test_seen_numbers_are_kept_as_intervals():
+    import random
+
+    import numpy as np
+
+    from ratewise.streaming.ratings import unseen
+
+    rng = random.Random(1)
+    begins = ends = np.zeros(0, np.int64)
+    seen: set[int] = set()
+    for _ in range(60):
+        seq = np.array([rng.randrange(300) for _ in range(rng.choice([0, 1, 20]))], np.int64)
+        new, begins, ends = unseen(seq, begins, ends)
+        assert sorted(seq[new].tolist()) == sorted(set(seq.tolist()) - seen)
+        seen |= set(seq.tolist())
+        assert {x for a, b in zip(begins, ends) for x in range(a, b + 1)} == seen
+        assert (begins[1:] > ends[:-1] + 1).all()
+    assert len(unseen(np.arange(300), begins, ends)[1]) == 1  # no gap left

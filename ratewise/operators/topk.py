@@ -40,18 +40,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(_tasks(df), *keys)
 
 
-def _meet(queries: DataFrame, candidates: DataFrame, chunks: int) -> DataFrame:
-    """``asks, id, vec, skip``: in every partition one chunk of the candidates, then the queries that meet it.
+def meet(queries: DataFrame, candidates: DataFrame, chunks: int) -> DataFrame:
+    """In every partition one chunk of the candidates, then the queries that meet it, which the column ``asks`` marks.
 
-    Both sides have ``id, vec``; ``skip`` comes from the queries.
+    Both sides have the same columns, ``id`` among them.
     """
     lanes = _tasks(queries)
     lane, chunk = F.pmod(F.xxhash64("id"), F.lit(lanes)), F.pmod(F.xxhash64("id"), F.lit(chunks))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asking = queries.withColumn("asks", F.lit(True)).withColumn("lane", lane).withColumn("chunk", each(chunks))
-    held = candidates.withColumns({"skip": F.lit(None).cast("array<bigint>"), "asks": F.lit(False)}).withColumn("chunk", chunk).withColumn("lane", each(lanes))
+    held = candidates.withColumn("asks", F.lit(False)).withColumn("chunk", chunk).withColumn("lane", each(lanes))
     both = asking.unionByName(held).withColumn("task", (F.col("lane") * chunks + F.col("chunk")).cast("int"))
-    return both.repartitionById(lanes * chunks, "task").sortWithinPartitions("asks").select("asks", "id", "vec", "skip")
+    return both.repartitionById(lanes * chunks, "task").sortWithinPartitions("asks").select("asks", *queries.columns)
 
 
 def _candidates_first(batches: Iterator[pd.DataFrame], dim: int) -> Iterator[tuple[tuple[np.ndarray, np.ndarray], pd.DataFrame]]:
@@ -176,7 +176,7 @@ def best_matches(ids: np.ndarray, q_all: np.ndarray, c_ids: np.ndarray, c_mat: n
         yield rows + lo, cols, vals, rank
 
 
-def _chunks(candidates: DataFrame, max_chunk_bytes: int) -> tuple[int, int]:
+def chunks_of(candidates: DataFrame, max_chunk_bytes: int) -> tuple[int, int]:
     """In how many chunks the candidates are held, and the length of their vectors; 0 chunks if there are none."""
     stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     dim = int(stats["dim"] or 0)
@@ -209,13 +209,13 @@ def top_matches(
     spark = queries.sparkSession
     python_workers_see_package(spark)
     out_id = out_id or cand_id
-    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"))
-    chunks, dim = _chunks(cands, max_chunk_bytes)
+    nothing = F.lit(None).cast("array<bigint>").alias("skip")
+    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"), nothing)
+    chunks, dim = chunks_of(cands, max_chunk_bytes)
     schema = f"{query_id} bigint, {out_id} bigint, score double, rank int"
     if not chunks:
         return spark.createDataFrame([], schema)
-    skip = F.col(skip_col) if skip_col else F.lit(None).cast("array<bigint>")
-    asking = queries.select(F.col(query_id).alias("id"), F.col(features).alias("vec"), skip.alias("skip"))
+    asking = queries.select(F.col(query_id).alias("id"), F.col(features).alias("vec"), F.col(skip_col).alias("skip") if skip_col else nothing)
     floor = min_best if chunks == 1 else None
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,15 +224,21 @@ def top_matches(
             skipped = [np.zeros(0, np.int64) if x is None else x for x in pdf["skip"]] if skip_col else None
             for rows, cols, vals, rank in best_matches(ids, _matrix(pdf["vec"], dim), c_ids, c_mat, _norms(c_mat), k, measure, exclude_self, skipped):
                 if floor is not None:
-                    best = np.full(len(ids), -np.inf)
-                    best[rows[rank == 1]] = vals[rank == 1]
-                    keep = best[rows] > floor
+                    keep = above(rows, vals, rank, floor)
                     rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
                 yield pd.DataFrame({query_id: ids[rows], out_id: c_ids[cols], "score": vals, "rank": rank.astype(np.int32)})
 
-    found = _meet(asking, cands, chunks).mapInPandas(score, schema)
-    if chunks == 1:
-        return found
+    found = meet(asking, cands, chunks).mapInPandas(score, schema)
+    return found if chunks == 1 else merge_lists(found, query_id, out_id, k, min_best)
+
+
+def above(rows: np.ndarray, score: np.ndarray, rank: np.ndarray, floor: float) -> np.ndarray:
+    """Which entries belong to a row whose best score is above ``floor``."""
+    return np.isin(rows, rows[(rank == 1) & (score > floor)])
+
+
+def merge_lists(found: DataFrame, query_id: str, out_id: str, k: int, min_best: float | None) -> DataFrame:
+    """The ``k`` best of each query's partial lists; with ``min_best``, only of queries whose best score is above it."""
     w = Window.partitionBy(query_id).orderBy(F.desc("score"), F.asc(out_id))
     out = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
     if min_best is not None:
@@ -278,11 +284,12 @@ def top_rows_per_candidate(
     """
     spark = rows.sparkSession
     python_workers_see_package(spark)
-    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"))
-    chunks, dim = _chunks(cands, max_chunk_bytes)
+    nothing = F.lit(None).cast("array<bigint>").alias("skip")
+    cands = candidates.select(F.col(cand_id).alias("id"), F.col(features).alias("vec"), nothing)
+    chunks, dim = chunks_of(cands, max_chunk_bytes)
     if not chunks:
         return spark.createDataFrame([], f"{cand_id} bigint, {row_id} bigint, score double, rank int")
-    asking = rows.select(F.col(row_id).alias("id"), F.col(features).alias("vec"), F.lit(None).cast("array<bigint>").alias("skip"))
+    asking = rows.select(F.col(row_id).alias("id"), F.col(features).alias("vec"), nothing)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for (c_ids, c_mat), pdf in _candidates_first(batches, dim):
@@ -291,6 +298,6 @@ def top_rows_per_candidate(
             for found, cols, vals in best_rows(ids, _matrix(pdf["vec"], dim), c_mat, k, measure):
                 yield pd.DataFrame({cand_id: c_ids[cols], row_id: ids[found], "score": vals})
 
-    partial = _meet(asking, cands, chunks).mapInPandas(score, f"{cand_id} bigint, {row_id} bigint, score double")
+    partial = meet(asking, cands, chunks).mapInPandas(score, f"{cand_id} bigint, {row_id} bigint, score double")
     w = Window.partitionBy(cand_id).orderBy(F.desc("score"), F.asc(row_id))
     return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))

@@ -188,6 +188,12 @@ def similar_users(spark: SparkSession, data_dir: str, n: int = 10, min_sim: floa
     return top.select("user_id", "similar_user_id", F.col("score").alias("similarity"), "rank")
 
 
+def farthest_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The 10 other users whose factors differ most in direction, for every user with any."""
+    top = nearest_neighbors(tables(spark, data_dir).user_factors, "user_id", "far_user_id", n, farthest=True)
+    return top.select("user_id", "far_user_id", F.col("score").alias("similarity"), "rank")
+
+
 def _display_name() -> Column:
     english = F.col("english_name")
     return F.when(english.isNull() | (english == F.lit("UNKNOWN")), F.col("name")).otherwise(english)
@@ -326,6 +332,12 @@ best AS (SELECT user_id FROM ranked WHERE rank = 1 AND similarity > 0.4)
 SELECT user_id, similar_user_id, similarity, CAST(rank AS INTEGER) AS rank
 FROM ranked WHERE rank <= 10 AND user_id IN (SELECT user_id FROM best)"""
 
+FARTHEST_USERS_SQL = f"""WITH scored AS (
+  SELECT u.user_id, v.user_id AS far_user_id, {_COS} AS similarity FROM user_factors u, user_factors v WHERE u.user_id <> v.user_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity, far_user_id) AS rank
+           FROM scored WHERE similarity IS NOT NULL)
+SELECT user_id, far_user_id, similarity, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
 SIMILAR_TITLES_SQL = f"""WITH {_CAT},
 titles AS (SELECT * FROM item_factors WHERE anime_id IN (SELECT anime_id FROM cat)),
 scored AS (

@@ -18,6 +18,7 @@ CASES = [
     (R.audience_for_upcoming_titles, R.AUDIENCE_FOR_UPCOMING_TITLES_SQL, ["anime_id", "rank"]),
     (R.rank_rated_history, R.RANK_RATED_HISTORY_SQL, ["user_id", "anime_id"]),
     (R.similar_users, R.SIMILAR_USERS_SQL, ["user_id", "rank"]),
+    (R.farthest_users, R.FARTHEST_USERS_SQL, ["user_id", "rank"]),
     (R.titles_near_and_far, R.TITLES_NEAR_AND_FAR_SQL, ["anime_id", "direction", "rank"]),
     (R.similar_titles, R.SIMILAR_TITLES_SQL, ["anime_id", "rank"]),
 ]

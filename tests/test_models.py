@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.functions.randomness import unit_draw_sql
 from ratewise.operators.indexing import dense_index
 from ratewise.operators.topk import top_matches
 from ratewise.plans import evaluation as EV
+from ratewise.plans import recommend as R
 from tests.oracle import sql_frame
 
 
@@ -109,7 +111,53 @@ def test_holdout_evaluation_beats_the_mean(spark, odd):
         "AND anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))",
     )["n"][0]
     assert row["train_rows"] + row["validation_rows"] + row["test_rows"] == total
-    assert row["test_rmse"] < 2.5 and row["validation_rmse"] < 2.5
+    assert row["test_rmse"] < mean_error(odd, 0.7, 0.75) and row["validation_rmse"] < mean_error(odd, 0.7, 0.7, 0.75)
+
+
+def mean_error(sf_dir, train, begin, end=1.0, sample=1.0):
+    """RMSE of predicting the mean of the ratings drawn below ``train`` for those drawn from ``begin`` to ``end``."""
+    row = sql_frame(sf_dir, f"""WITH clean AS (
+      SELECT user_id, anime_id, avg(rating) AS rating FROM user_scores
+      WHERE anime_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY 1, 2),
+    drawn AS (SELECT rating, {unit_draw_sql("split:42", "user_id", "anime_id")} AS draw FROM clean
+              WHERE {unit_draw_sql("sample:42", "user_id", "anime_id")} < {sample})
+    SELECT sqrt(avg(pow(rating - (SELECT avg(rating) FROM drawn WHERE draw < {train}), 2))) AS rmse
+    FROM drawn WHERE draw >= {begin} AND draw < {end}""")
+    return row["rmse"][0]
+
+
+def test_learning_curve_keeps_its_laws(spark, odd):
+    got = {r["fraction"]: r for r in EV.learning_curve(spark, odd).collect()}
+    assert sorted(got) == [0.25, 0.5, 0.75, 1.0]
+    n = got[1.0]["sample_rows"]
+    for f, r in got.items():
+        assert abs(r["sample_rows"] - n * f) <= 4 * (n * f * (1 - f)) ** 0.5
+        assert abs(r["test_rows"] - 0.25 * r["sample_rows"]) <= 4 * (r["sample_rows"] * 3 / 16) ** 0.5
+        assert r["rmse"] < mean_error(odd, 0.75, 0.75, sample=f)
+
+
+def test_tuned_model_is_the_best_on_validation(spark, odd):
+    rows = EV.tune_factor_model(spark, odd, ranks=(2, 10), regularisations=(0.1, 1.0)).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(rows) == 4 and len(chosen) == 1 and len({(r["validation_rows"], r["test_rows"]) for r in rows}) == 1
+    assert chosen[0]["validation_rmse"] == min(r["validation_rmse"] for r in rows)
+    assert [r["test_rmse"] is None for r in rows] == [not r["chosen"] for r in rows]
+    assert chosen[0]["test_rmse"] < mean_error(odd, 0.7, 0.75)
+
+
+def test_trained_lists_hold_the_best_unrated_titles(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(R, "run_dir", lambda *_: str(tmp_path / "run"))
+    got = {(r["user_id"], r["anime_id"]): (r["rank"], r["prediction"]) for r in R.recommend_unseen_top20(spark, odd).collect()}
+    tables = {n: spark.read.parquet(str(tmp_path / "run" / n)).toPandas() for n in ("split", "user_factors", "item_factors")}
+    catalog = set(sql_frame(odd, "SELECT DISTINCT anime_id FROM anime_catalog")["anime_id"])
+    items = tables["item_factors"][tables["item_factors"]["anime_id"].isin(catalog)].sort_values("anime_id")
+    rated, vectors = tables["split"].groupby("user_id")["anime_id"].agg(set), np.stack(items["features"]).astype(float)
+    want = {}
+    for user, own in tables["user_factors"].itertuples(index=False):
+        scores = sorted((-p, i) for p, i in zip(vectors @ np.array(own, float), items["anime_id"]) if i not in rated[user])
+        want |= {(user, i): (n, -p) for n, (p, i) in enumerate(scores[:20], 1)}
+    assert got.keys() == want.keys() and len(want) > 0
+    assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1]) for k in want)
 
 
 def test_compare_models_rows(spark, odd):
@@ -117,6 +165,7 @@ def test_compare_models_rows(spark, odd):
     assert set(rows) == {"factor_mf", "biased_mf"}
     assert rows["factor_mf"]["n"] == rows["biased_mf"]["n"] > 0
     assert rows["factor_mf"]["best"] or rows["biased_mf"]["best"]
+    assert max(r["rmse"] for r in rows.values()) < mean_error(odd, 0.75, 0.75)
 
 
 def test_audience_chunked_equals_single_pass(spark, sf0001):
@@ -147,4 +196,4 @@ def test_cosine_scorer_beats_the_mean_label(spark, odd):
     def entropy(q):
         return -(label * np.log(q) + (1 - label) * np.log(1 - q)).mean()
 
-    assert ((p > 0) & (p < 1)).all() and entropy(p) < entropy(np.full(len(label), label.mean())) + 1e-3
+    assert ((p > 0) & (p < 1)).all() and entropy(p) < entropy(np.full(len(label), label.mean()))

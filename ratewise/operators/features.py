@@ -168,9 +168,9 @@ def apply_long(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame
     return inputs.select(id_col, F.explode(F.array(*structs)).alias("s")).select(id_col, "s.slot", "s.value")
 
 
-def apply_wide(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame:
-    """One column per spec row, in slot order."""
-    return inputs.select(id_col, *[feature_value(r).alias(n) for r, n in zip(rows, column_names(rows))])
+def apply_wide(inputs: DataFrame, id_col: str, rows: list[SpecRow], *more: Column) -> DataFrame:
+    """One column per spec row, in slot order, after those in ``more``."""
+    return inputs.select(id_col, *more, *[feature_value(r).alias(n) for r, n in zip(rows, column_names(rows))])
 
 
 def pack(inputs: DataFrame, id_col: str, rows: list[SpecRow]) -> DataFrame:

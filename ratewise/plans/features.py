@@ -10,6 +10,7 @@ from ratewise.functions.randomness import unit_draw_sql
 from ratewise.operators import cleaning, features
 from ratewise.operators.indexing import frequency_index
 from ratewise.operators.models import shuffled_positions, split_labels
+from ratewise.operators.topk import spread
 from ratewise.plans.common import clean_ratings, log, store, tables
 from ratewise.session import run_dir, write_table
 
@@ -123,9 +124,9 @@ def wide_rows(spark: SparkSession, data_dir: str, ratings: DataFrame, spec_dir:
     user_rows = [r for r in user_spec if r.kind != "center"]
     users_in = _user_inputs(spark, data_dir)
     items_in = _item_inputs(spark, data_dir).filter(F.col("type").isNotNull())
-    user_wide = features.apply_wide(users_in, "user_id", user_rows).join(
-        users_in.select("user_id", F.col("mean_score").alias("_profile_mean")), "user_id"
-    )
+    user_wide = features.apply_wide(users_in, "user_id", user_rows, F.col("mean_score").alias("_profile_mean"))
+    # One exchange by user serves the means and both joins, and keeps the many columns from being built in a few tasks.
+    ratings = spread(ratings, "user_id")
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("_user_mean"))
     joined = ratings.join(means, "user_id").join(user_wide, "user_id", how).join(
         features.apply_wide(items_in, "anime_id", item_spec), "anime_id", how)

@@ -68,21 +68,20 @@ def _place(docs: DataFrame, weights: DataFrame, max_repeats: int, budget: int |
     docs = docs.withColumn("size", F.when(F.col(text_col).isNull(), 0).otherwise(words).cast("long"))
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     weighed = sizes.join(weights, sizes.source.eqNullSafe(weights.source)).select(sizes.source, "weight", "source_size", "_docs")
-    plan = targets(weighed, max_repeats, budget).select(
-        F.col("source").alias("_source"), "source_size", "target", F.ceil(F.col("_docs") / PART_DOCS).alias("_parts"))
-    docs = docs.drop("source_size", "target", "begin", "taken", "finish").withColumn("_at", F.xxhash64(F.lit(seed), id_col))
-    placed = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"])).withColumn("_part", F.pmod("_at", "_parts"))
-    parts = placed.groupBy("_source", "_part").agg(F.sum("size").alias("_words")).select(
-        F.col("_source").alias("_s"), F.col("_part").alias("_p"),
-        (F.sum("_words").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_words")).alias("_before"))
-    within = Window.partitionBy("_source", "_part").orderBy("_at", id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.join(parts, placed["_source"].eqNullSafe(parts["_s"]) & (placed["_part"] == parts["_p"])).withColumn(
-        "begin", F.col("_before") + F.sum("size").over(within) - F.col("size"))
+    # A name that is never null lets the join with the parts and the window share one exchange of the texts.
+    name = lambda source: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_queue")
+    plan = targets(weighed, max_repeats, budget).select(name("source"), "source_size", "target", F.ceil(F.col("_docs") / PART_DOCS).alias("_parts"))
+    docs = docs.drop("source_size", "target", "begin", "taken", "finish").select("*", F.xxhash64(F.lit(seed), id_col).alias("_at"), name(source_col))
+    placed = docs.join(plan, "_queue").withColumn("_part", F.pmod("_at", "_parts"))
+    parts = placed.groupBy("_queue", "_part").agg(F.sum("size").alias("_words")).select(
+        "_queue", "_part", (F.sum("_words").over(Window.partitionBy("_queue").orderBy("_part")) - F.col("_words")).alias("_before"))
+    within = Window.partitionBy("_queue", "_part").orderBy("_at", id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.join(parts, ["_queue", "_part"]).withColumn("begin", F.col("_before") + F.sum("size").over(within) - F.col("size"))
     served = sum((F.greatest(F.lit(0), F.least("size", F.floor("target") - F.col("begin") - F.col("source_size") * k))
                   for k in range(max_repeats)), F.lit(0))
     return placed.withColumn("taken", served.cast("long")).withColumn(
         "finish", F.when(F.col("target") > 0, (F.col("begin") + F.col("size")) / F.col("target"))
-    ).drop("_source", "_parts", "_part", "_s", "_p", "_before", "_at")
+    ).drop("_queue", "_parts", "_part", "_before", "_at")
 
 
 def mixed(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, budget: int | None = None, seed: int = 11,

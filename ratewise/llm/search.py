@@ -32,8 +32,13 @@ def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate((parts.mean(2), parts.std(2)), 1) * np.sqrt(size)
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query position, id and score of each query's k best vectors, ties to smaller ids. ``ids`` ascend."""
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+                  floor: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Query position, id and score of each query's k best vectors, ties to smaller ids. ``ids`` ascend.
+
+    Vectors below a query's ``floor`` may be left out. It is raised to the
+    k-th best score found here.
+    """
     lowest = np.iinfo(np.int64).min + 1
     scores, found = np.full((len(queries), k), lowest), np.full((len(queries), k), -1)
     levels = [(_summary(queries, s), _summary(vectors, s)) for s in LEVELS if s <= max(1, vectors.shape[1])]
@@ -44,7 +49,10 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         least = scores[:, -1].astype(float)[:, None]
         for q, v in levels:
             bound = q @ v[part].T
-            alive &= (bound + 1e-6 * np.abs(bound) + 1e-3 > least) | (found[:, -1:] < 0)
+            bound += 1e-6 * np.abs(bound) + 1e-3
+            alive &= (bound > least) | (found[:, -1:] < 0)
+            if floor is not None:
+                alive &= bound >= floor[:, None]
         q, v = np.nonzero(alive)
         exact = np.full(alive.shape, lowest)
         for a in range(0, len(q), 1 << 16):
@@ -54,6 +62,8 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         names = np.concatenate((found, np.where(alive, np.arange(part.start, part.stop), -1)), 1)
         order = np.argsort(-values, axis=1, kind="stable")[:, :k]  # smaller ids come first, and stay so among equals
         scores, found = np.take_along_axis(values, order, 1), np.take_along_axis(names, order, 1)
+    if floor is not None:
+        np.maximum(floor, np.where(found[:, -1] >= 0, scores[:, -1], -np.inf), out=floor)
     q, place = np.nonzero(found >= 0)
     return q, ids[found[q, place]], scores[q, place]
 
@@ -106,12 +116,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
         "lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, floor = None, None  # what a block of queries has found so far bounds its search in the next block of vectors
         for row in (r for b in batches for r in b.to_pylist()):
+            if row["q_ids"] != asking:
+                asking, floor = row["q_ids"], np.full(len(row["q_ids"]) // 8, -np.inf)
             own, asked = _matrix(row["vectors"], row["dims"]), _matrix(row["q_vectors"], row["q_dims"])
             width = max(1, own.shape[1], asked.shape[1])
             own, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (own, asked))
             names = np.frombuffer(row["q_ids"], np.int64)
-            q, ids, scores = best_in_block(asked, names, own, np.frombuffer(row["ids"], np.int64), k)
+            q, ids, scores = best_in_block(asked, names, own, np.frombuffer(row["ids"], np.int64), k, floor)
             yield pa.RecordBatch.from_arrays([pa.array(names[q]), pa.array(ids), pa.array(scores)], ["query_id", "id", "score"])
 
     # A stated number of partitions keeps Spark from merging these few heavy rows into fewer tasks than there are cores.

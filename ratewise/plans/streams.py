@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.operators.recommend import candidate_titles
+from ratewise.plans.common import catalog_rows, clean_ratings, tables
+from ratewise.session import run_dir, write_table
 from ratewise.streaming import ratings as S
+from ratewise.streaming import recommendations as L
 
 
 def _stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -57,3 +61,15 @@ def stream_batch_stats(spark: SparkSession, source: str, out: str,
     q = S.batch_stats(_stream(spark, source, max_files_per_trigger), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/table")
+
+
+def stream_live_recommendations(spark: SparkSession, source: str, out: str, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Renew the 10 best unrated titles of every user who writes ratings, from all that they have rated by now.
+
+    The ratings dump, title factors and catalog come from ``data_dir``.
+    """
+    items, catalog = tables(spark, data_dir).item_factors, catalog_rows(spark, data_dir)
+    rated = write_table(clean_ratings(spark, data_dir), run_dir(spark, "live_recommendations"))
+    L.live_lists(_stream(spark, source, max_files_per_trigger), rated, items, candidate_titles(items, catalog),
+                 f"{out}/ratings", f"{out}/lists", f"{out}/checkpoint").awaitTermination()
+    return L.read_lists(L.lists_table(f"{out}/lists"), catalog)

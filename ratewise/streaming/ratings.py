@@ -45,7 +45,7 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -115,7 +115,7 @@ def ingest_ratings(stream: DataFrame, sink: str, checkpoint: str, available_now:
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now, processing_time)
+    return start(writer, available_now, processing_time)
 
 
 def new_pairs(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
@@ -128,17 +128,17 @@ def new_pairs(stream: DataFrame, sink: str, checkpoint: str, available_now: bool
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now, processing_time)
+    return start(writer, available_now, processing_time)
 
 
 #: Micro-batches between two snapshots of a stored table.
 SNAPSHOT_EVERY = 32
 
 
-def ratings_table(path: str, every: int = SNAPSHOT_EVERY, by_title: bool = False) -> ChangeTable:
-    """Current ratings: the write with the largest ``seq`` for each user and title. ``by_title`` lays them out in title buckets."""
-    schema = "user_id bigint, anime_id bigint, rating double, seq bigint" + (", bucket int" if by_title else "")
-    return ChangeTable(path, schema, ("user_id", "anime_id"), "seq", every, ("bucket",) if by_title else ())
+def ratings_table(path: str, every: int = SNAPSHOT_EVERY, bucketed: bool = False) -> ChangeTable:
+    """Current ratings: the write with the largest ``seq`` for each user and title. ``bucketed`` lays them out by the column ``bucket``."""
+    schema = "user_id bigint, anime_id bigint, rating double, seq bigint" + (", bucket int" if bucketed else "")
+    return ChangeTable(path, schema, ("user_id", "anime_id"), "seq", every, ("bucket",) if bucketed else ())
 
 
 def stats_table(path: str, every: int = SNAPSHOT_EVERY) -> ChangeTable:
@@ -146,7 +146,7 @@ def stats_table(path: str, every: int = SNAPSHOT_EVERY) -> ChangeTable:
     return ChangeTable(path, "anime_id bigint, users bigint, mean_rating double, as_of bigint", ("anime_id",), "as_of", every)
 
 
-def _latest_updates(stream: DataFrame) -> DataFrame:
+def changed_ratings(stream: DataFrame) -> DataFrame:
     """Running state per key: the valid write with the largest ``seq``, emitted when it changes."""
     best = decoded_stream(stream).groupBy("user_id", "anime_id").agg(F.max(F.struct("seq", "rating")).alias("_b"))
     return best.select("user_id", "anime_id", F.col("_b.rating").alias("rating"), F.col("_b.seq").alias("seq"))
@@ -159,8 +159,8 @@ def latest_ratings(stream: DataFrame, sink: str, checkpoint: str, available_now:
     Read the table with ``read_latest`` to see one row per key.
     """
     table = ratings_table(sink, every)
-    writer = _latest_updates(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.add)
-    return _run(writer, available_now, processing_time)
+    writer = changed_ratings(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.add)
+    return start(writer, available_now, processing_time)
 
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
@@ -168,7 +168,8 @@ def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     return ratings_table(sink).read(spark)
 
 
-TITLE_BUCKETS = 256
+#: Folders that a bucketed table is laid out in, so that a micro-batch reads only those it touches.
+BUCKETS = 256
 
 
 def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoint: str, available_now: bool = True,
@@ -181,13 +182,13 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
     touched are read, and only from the last snapshot on.
     """
     spark = stream.sparkSession
-    bucket = F.pmod(F.xxhash64("anime_id"), F.lit(TITLE_BUCKETS)).cast("int")
-    ratings, statistics = ratings_table(current_sink, every, by_title=True), stats_table(stats_sink, every)
+    bucket = F.pmod(F.xxhash64("anime_id"), F.lit(BUCKETS)).cast("int")
+    ratings, statistics = ratings_table(current_sink, every, bucketed=True), stats_table(stats_sink, every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", bucket).persist()
         ratings.add(batch, batch_id)
-        # At most TITLE_BUCKETS values, so the list is small at any scale.
+        # At most BUCKETS values, so the list is small at any scale.
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         current = ratings.read(spark, F.col("bucket").isin(buckets)).join(batch.select("anime_id").distinct(), "anime_id", "left_semi")
         stats = current.groupBy("anime_id").agg(F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating"))
@@ -195,12 +196,12 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
         batch.unpersist()
 
     writer = (
-        _latest_updates(stream)
+        changed_ratings(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
-    return _run(writer, available_now, processing_time)
+    return start(writer, available_now, processing_time)
 
 
 def read_title_stats(spark: SparkSession, stats_sink: str) -> DataFrame:
@@ -232,4 +233,4 @@ def batch_stats(stream: DataFrame, sink: str, checkpoint: str, preview: int = 5,
         write_once(out, f"{sink}/batch_id={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _run(writer, available_now, processing_time)
+    return start(writer, available_now, processing_time)

@@ -154,3 +154,24 @@ def test_seen_numbers_are_kept_as_intervals():
         assert {x for a, b in zip(begins, ends) for x in range(a, b + 1)} == seen
         assert (begins[1:] > ends[:-1] + 1).all()
     assert len(unseen(np.arange(300), begins, ends)[1]) == 1  # no gap left
+
+
+def test_live_lists_equal_a_refit_to_all_ratings(spark, tmp_path):
+    from ratewise.operators.baselines import fold_in_users
+    from ratewise.operators.recommend import recommend_unseen
+    from ratewise.plans.records import merge_ratings
+    from ratewise.streaming import ratings, recommendations
+
+    items = spark.createDataFrame([(i, [float(i % 3), float(i % 5), 1.0]) for i in range(8, 16)], "anime_id long, features array<float>")
+    rated = spark.createDataFrame([(1, 10, 2.0), (1, 13, 6.0), (5, 9, 3.0)], "user_id long, anime_id long, rating double")
+    lists = recommendations.lists_table(str(tmp_path / "lists"), 2)
+    for n, rows in enumerate((FIRST, SECOND, THIRD)):
+        _write(spark, str(tmp_path / "log"), str(n), rows)
+        recommendations.live_lists(ratings.record_stream(spark, f"{tmp_path}/log/*", 1), rated, items, items, str(tmp_path / "now"), lists.path,
+                                   str(tmp_path / "c"), n=4, every=2).awaitTermination()
+    catalog = items.selectExpr("anime_id", "concat('title ', anime_id) AS name")
+    got = {tuple(r) for r in recommendations.read_lists(lists, catalog).collect()}
+    current = merge_ratings(rated, decode(_all(spark))).where("user_id <> 5")  # user 5 writes nothing
+    best = recommend_unseen(fold_in_users(current, items), items, current, 4).collect()
+    assert got == {(r["user_id"], r["anime_id"], f"title {r['anime_id']}", r["prediction"], r["rank"]) for r in best}
+    assert {r[0] for r in got} == {1, 2, 3}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents of a source that one window orders; larger sources are laid out in several parts.
+#: Every source is laid out in parts, so many that one of them holds about so many documents of all sources.
 PART_DOCS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,22 +66,23 @@ def _place(docs: DataFrame, weights: DataFrame, max_repeats: int, budget: int |
     """The rows of :func:`schedule` in no order."""
     words = F.size(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)))
     docs = docs.withColumn("size", F.when(F.col(text_col).isNull(), 0).otherwise(words).cast("long"))
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
-    weighed = sizes.join(weights, sizes.source.eqNullSafe(weights.source)).select(sizes.source, "weight", "source_size", "_docs")
-    # A name that is never null lets the join with the parts and the window share one exchange of the texts.
+    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size"))
+    weighed = sizes.join(weights, sizes.source.eqNullSafe(weights.source)).select(sizes.source, "weight", "source_size")
+    # Never null, so that the join with the parts and the window can share one exchange of the texts.
     name = lambda source: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_queue")
-    plan = targets(weighed, max_repeats, budget).select(name("source"), "source_size", "target", F.ceil(F.col("_docs") / PART_DOCS).alias("_parts"))
-    docs = docs.drop("source_size", "target", "begin", "taken", "finish").select("*", F.xxhash64(F.lit(seed), id_col).alias("_at"), name(source_col))
-    placed = docs.join(plan, "_queue").withColumn("_part", F.pmod("_at", "_parts"))
-    parts = placed.groupBy("_queue", "_part").agg(F.sum("size").alias("_words")).select(
-        "_queue", "_part", (F.sum("_words").over(Window.partitionBy("_queue").orderBy("_part")) - F.col("_words")).alias("_before"))
+    plan = targets(weighed, max_repeats, budget).select(name("source"), "source_size", "target")
+    at = F.xxhash64(F.lit(seed), id_col)
+    part = F.pmod(at, F.lit(-(-docs.count() // PART_DOCS) or 1))
+    docs = docs.drop("source_size", "target", "begin", "taken", "finish").select("*", at.alias("_at"), part.alias("_part"), name(source_col))
+    before = F.sum("_words").over(Window.partitionBy("_queue").orderBy("_part")) - F.col("_words")
+    parts = docs.groupBy("_queue", "_part").agg(F.sum("size").alias("_words")).withColumn("_before", before).join(plan, "_queue").drop("_words")
     within = Window.partitionBy("_queue", "_part").orderBy("_at", id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.join(parts, ["_queue", "_part"]).withColumn("begin", F.col("_before") + F.sum("size").over(within) - F.col("size"))
+    placed = docs.join(parts, ["_queue", "_part"]).withColumn("begin", F.col("_before") + F.sum("size").over(within) - F.col("size"))
     served = sum((F.greatest(F.lit(0), F.least("size", F.floor("target") - F.col("begin") - F.col("source_size") * k))
                   for k in range(max_repeats)), F.lit(0))
     return placed.withColumn("taken", served.cast("long")).withColumn(
         "finish", F.when(F.col("target") > 0, (F.col("begin") + F.col("size")) / F.col("target"))
-    ).drop("_queue", "_parts", "_part", "_before", "_at")
+    ).drop("_queue", "_part", "_before", "_at")
 
 
 def mixed(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, budget: int | None = None, seed: int = 11,

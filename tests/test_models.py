@@ -197,3 +197,15 @@ def test_cosine_scorer_beats_the_mean_label(spark, odd):
         return -(label * np.log(q) + (1 - label) * np.log(1 - q)).mean()
 
     assert ((p > 0) & (p < 1)).all() and entropy(p) < entropy(np.full(len(label), label.mean()))
+
+
+def test_the_fit_lets_go_of_shuffled_factors_in_every_iteration(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    from ratewise.operators.models import train_als
+
+    fit, seen = ALS.fit, []
+    monkeypatch.setattr(ALS, "fit", lambda als, data: seen.append(als.getCheckpointInterval()) or fit(als, data))
+    ratings = spark.createDataFrame([(u, t, float(1 + (u + t) % 10)) for u in range(8) for t in range(6)], "user_id long, anime_id long, rating double")
+    train_als(ratings, rank=2, max_iter=2)
+    assert seen == [1] and spark.sparkContext.getCheckpointDir()

@@ -3,8 +3,10 @@
 Scoring every query vector against every candidate is the heart of
 recommendation and similarity search. The queries are dealt out over tasks,
 and every task gets the candidates first, which it keeps as one NumPy matrix.
-Then its queries stream by in Arrow batches, are scored with vectorised
-arithmetic, and leave only their top-k rows behind. When the candidates are
+Then its queries stream by in blocks, are scored with vectorised
+arithmetic, and leave only their top-k rows behind. Queries that point the
+same way are scored together, and only against the candidates that can still
+be among their best. When the candidates are
 too many for one task, they are split into chunks that meet the queries in
 tasks of their own, and a per-query ``row_number`` merges the partial lists.
 No pair table is ever materialised, and no vector passes through Spark's driver.
@@ -28,6 +30,12 @@ from ratewise.session import python_workers_see_package
 MAX_CHUNK_BYTES = 64 << 20
 # Scores held at once by one task: rows of a query block times candidates.
 MAX_BLOCK_CELLS = 1 << 22
+# Queries that a task looks at together; the more there are, the nearer are those of a group.
+QUERY_BLOCK = 1 << 16
+# A group of queries is scored when it is this small, or has so few scores.
+GROUP_ROWS, GROUP_CELLS = 64, 1 << 16
+# Cosines of sums of angles are known to about 1e-8.
+ANGLE_SLACK = 1e-6
 
 
 def _tasks(df: DataFrame) -> int:
@@ -43,9 +51,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def meet(queries: DataFrame, candidates: DataFrame, chunks: int) -> DataFrame:
     """In every partition one chunk of the candidates, then the queries that meet it, which the column ``asks`` marks.
 
-    Both sides have the same columns, ``id`` among them.
+    Both sides have the same columns, ``id`` among them. Every lane gets all
+    candidates, so there are only as many as keep the cores busy.
     """
-    lanes = _tasks(queries)
+    lanes = min(_tasks(queries), 2 * queries.sparkSession.sparkContext.defaultParallelism)
     lane, chunk = F.pmod(F.xxhash64("id"), F.lit(lanes)), F.pmod(F.xxhash64("id"), F.lit(chunks))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asking = queries.withColumn("asks", F.lit(True)).withColumn("lane", lane).withColumn("chunk", each(chunks))
@@ -176,6 +185,63 @@ def best_matches(ids: np.ndarray, q_all: np.ndarray, c_ids: np.ndarray, c_mat: n
         yield rows + lo, cols, vals, rank
 
 
+def near_groups(queries: np.ndarray, depth: np.ndarray, c_mat: np.ndarray, c_norm: np.ndarray, measure: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of queries, each with all candidates that can be among the ``depth`` best of any of its queries.
+
+    A group lies in a cone. The angle between its axis and a candidate, give
+    or take the cone's width, bounds the candidate's score for the whole
+    group. What is bound to lose against ``depth`` others is left out, and the
+    group is halved and searched among the rest.
+    """
+    norms = _norms(queries)
+    everything = np.arange(len(c_mat))
+    odd = ~np.isfinite(norms) if np.isfinite(c_norm).all() else np.ones(len(norms), bool)
+    if odd.any():
+        yield np.flatnonzero(odd), everything
+    zero = (norms == 0) & ~odd
+    if zero.any():  # all candidates tie at 0, and the first ones win
+        yield np.flatnonzero(zero), everything[: int(depth[zero].max())]
+        odd |= zero
+    with np.errstate(divide="ignore", invalid="ignore"):
+        unit = queries / norms[:, None]
+        directions = np.where(c_norm[:, None] > 0, c_mat / c_norm[:, None], 0)
+    sizes = c_norm if measure == "dot" else np.ones(len(c_mat))
+    some = everything if measure == "dot" else np.flatnonzero(c_norm > 0)
+    classes = np.where(odd, -1, np.frexp(depth)[1])
+    left = [(np.flatnonzero(classes == c), some) for c in np.unique(classes[~odd])]
+    while left:
+        rows, cols = left.pop()
+        own, most = unit[rows], int(depth[rows].max())
+        axis = own.mean(0)
+        length = float(np.sqrt(axis @ axis))
+        if most < len(cols) and length > 0:
+            axis = axis / length
+            cos_width = float(np.clip((own @ axis).min(), -1, 1))
+            cos = np.clip(directions[cols] @ axis, -1, 1)
+            along, across = cos * cos_width, np.sqrt((1 - cos * cos) * (1 - cos_width * cos_width))
+            least = sizes[cols] * np.where(cos <= -cos_width, -1, along - across)
+            floor = np.partition(least, len(cols) - most)[len(cols) - most] - ANGLE_SLACK * sizes[cols].max()
+            cols = cols[sizes[cols] * np.where(cos >= cos_width, 1, along + across) >= floor]
+        if len(rows) <= GROUP_ROWS or len(rows) * len(cols) <= GROUP_CELLS or most >= len(cols):
+            yield rows, cols
+            continue
+        halves = np.argpartition(own[:, np.argmax(own.var(0))], len(rows) // 2)
+        left += [(rows[halves[: len(rows) // 2]], cols), (rows[halves[len(rows) // 2 :]], cols)]
+
+
+def _in_blocks(found: Iterator[tuple[tuple, pd.DataFrame]]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """The same queries in blocks of about ``QUERY_BLOCK``."""
+    held, parts, n = None, [], 0
+    for held, pdf in found:
+        parts.append(pdf)
+        n += len(pdf)
+        if n >= QUERY_BLOCK:
+            yield held, pd.concat(parts, ignore_index=True)
+            parts, n = [], 0
+    if parts:
+        yield held, pd.concat(parts, ignore_index=True)
+
+
 def chunks_of(candidates: DataFrame, max_chunk_bytes: int) -> tuple[int, int]:
     """In how many chunks the candidates are held, and the length of their vectors; 0 chunks if there are none."""
     stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
@@ -216,17 +282,27 @@ def top_matches(
     if not chunks:
         return spark.createDataFrame([], schema)
     asking = queries.select(F.col(query_id).alias("id"), F.col(features).alias("vec"), F.col(skip_col).alias("skip") if skip_col else nothing)
-    floor = min_best if chunks == 1 else None
+    floor, names = min_best if chunks == 1 else None, (query_id, out_id, "score", "rank")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (c_ids, c_mat), pdf in _candidates_first(batches, dim):
-            ids = pdf["id"].to_numpy(dtype=np.int64)
+        for (c_ids, c_mat), pdf in _in_blocks(_candidates_first(batches, dim)):
+            ids, vectors, c_norm = pdf["id"].to_numpy(dtype=np.int64), _matrix(pdf["vec"], dim), _norms(c_mat)
             skipped = [np.zeros(0, np.int64) if x is None else x for x in pdf["skip"]] if skip_col else None
-            for rows, cols, vals, rank in best_matches(ids, _matrix(pdf["vec"], dim), c_ids, c_mat, _norms(c_mat), k, measure, exclude_self, skipped):
-                if floor is not None:
-                    keep = above(rows, vals, rank, floor)
-                    rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
-                yield pd.DataFrame({query_id: ids[rows], out_id: c_ids[cols], "score": vals, "rank": rank.astype(np.int32)})
+            depth = k + int(exclude_self) + (np.array([len(x) for x in skipped]) if skip_col else np.zeros(len(ids), int))
+            lists, n = [], 0
+            for group, cols in near_groups(vectors, depth, c_mat, c_norm, measure):
+                own = [skipped[i] for i in group] if skip_col else None
+                for rows, places, vals, rank in best_matches(ids[group], vectors[group], c_ids[cols], c_mat[cols], c_norm[cols], k, measure, exclude_self, own):
+                    if floor is not None:
+                        keep = above(rows, vals, rank, floor)
+                        rows, places, vals, rank = rows[keep], places[keep], vals[keep], rank[keep]
+                    lists.append((ids[group[rows]], c_ids[cols[places]], vals, rank.astype(np.int32)))
+                    n += len(rows)
+                if n >= QUERY_BLOCK:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*lists)))))
+                    lists, n = [], 0
+            if lists:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*lists)))))
 
     found = meet(asking, cands, chunks).mapInPandas(score, schema)
     return found if chunks == 1 else merge_lists(found, query_id, out_id, k, min_best)

@@ -34,8 +34,10 @@ def write_once(rows: DataFrame, path: str, partition_by: list[str] | None = None
     anything.
     """
     if not committed(rows.sparkSession, path):
-        writer = rows.write.mode("append")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        if partition_by:  # else every task would write a file to every folder
+            rows.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by).parquet(path)
+        else:
+            rows.write.mode("append").parquet(path)
 
 
 @dataclass(frozen=True)

@@ -175,3 +175,12 @@ def test_live_lists_equal_a_refit_to_all_ratings(spark, tmp_path):
     best = recommend_unseen(fold_in_users(current, items), items, current, 4).collect()
     assert got == {(r["user_id"], r["anime_id"], f"title {r['anime_id']}", r["prediction"], r["rank"]) for r in best}
     assert {r[0] for r in got} == {1, 2, 3}
+
+
+def test_a_folder_of_the_table_gets_one_small_file(spark, tmp_path):
+    from ratewise.streaming.tables import write_once
+
+    rows = spark.range(4000).selectExpr("id", "id % 16 AS bucket").repartition(8)
+    write_once(rows, f"{tmp_path}/table", ["bucket"])
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 16

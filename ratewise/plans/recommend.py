@@ -21,7 +21,7 @@ from ratewise.operators.models import (
     train_als,
 )
 from ratewise.operators.neighbors import nearest_neighbors
-from ratewise.operators.topk import top_matches, top_rows_per_candidate
+from ratewise.operators.topk import top_rows_per_candidate
 from ratewise.plans.common import catalog_rows, clean_ratings, log, store, tables
 from ratewise.session import run_dir, write_table
 
@@ -206,10 +206,7 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     t = tables(spark, data_dir)
     catalog = catalog_rows(spark, data_dir)
     titles = recommend.candidate_titles(t.item_factors, catalog)
-    top = top_matches(
-        titles, titles, query_id="anime_id", cand_id="anime_id", out_id="similar_id", k=n,
-        measure="cosine", exclude_self=True,
-    )
+    top = nearest_neighbors(titles, "anime_id", "similar_id", n)
     names = catalog.select(F.col("anime_id").alias("similar_id"), _display_name().alias("display_name"))
     return top.join(names, "similar_id").select(
         "anime_id",
@@ -226,11 +223,10 @@ def titles_near_and_far(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     t = tables(spark, data_dir)
     catalog = catalog_rows(spark, data_dir)
     titles = recommend.candidate_titles(t.item_factors, catalog)
-    opposite = titles.withColumn("features", F.transform("features", lambda x: -x))  # nearest to it is farthest from the title
     found = []
-    for direction, queries, sign in (("nearest", titles, 1.0), ("farthest", opposite, -1.0)):
-        top = top_matches(queries, titles, query_id="anime_id", cand_id="anime_id", out_id="other_id", k=n, measure="cosine", exclude_self=True)
-        found.append(top.withColumns({"direction": F.lit(direction), "similarity": F.col("score") * F.lit(sign)}))
+    for direction in ("nearest", "farthest"):
+        top = nearest_neighbors(titles, "anime_id", "other_id", n, farthest=direction == "farthest")
+        found.append(top.withColumnRenamed("score", "similarity").withColumn("direction", F.lit(direction)))
     own = catalog.select("anime_id", F.col("name").alias("search_name"))
     other = catalog.select(F.col("anime_id").alias("other_id"), _display_name().alias("display_name"), "genres", "synopsis")
     return found[0].unionByName(found[1]).join(own, "anime_id").join(other, "other_id").select(

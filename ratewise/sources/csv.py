@@ -31,14 +31,15 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write ``df`` as a headered CSV folder, one file per partition.
 
     The default refuses to replace an existing folder; pass ``mode="overwrite"``
     only for a folder this run created itself.
 
     Doubles are first rendered as text that parses back to the same value,
-    so no precision is lost in the file.
+    so no precision is lost in the file. Files compressed with ``gzip`` are
+    read like plain ones.
     """
     from pyspark.sql.types import DoubleType, FloatType
 
@@ -54,6 +55,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .write.mode(mode)
         .options(**_OPTIONS)
         .option("quoteAll", "false")
+        .option("compression", compression)
         .csv(path)
     )
 
@@ -71,13 +73,39 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_OPTIONS).option("inferSchema", "true").csv(path)
 
 
+#: Parts in which two tables are compared before their rows are.
+PARTS = 4096
+
+
+def _digests(df: DataFrame, key: list[str], others: list[str]) -> DataFrame:
+    """``part, n, low, high``: how many rows each part of the keys has, and the sums of the halves of their hashes."""
+    # A hash passes over NULLs, so where they stand is hashed too.
+    hashed = F.xxhash64(*key, *others, *[F.col(c).isNull() for c in others])
+    rows = df.select(_part(key).alias("part"), hashed.alias("hash"))
+    return rows.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned("hash", 32)).alias("high"))
+
+
+def _part(key: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(PARTS))
+
+
 def differences(expected: DataFrame, actual: DataFrame, key: list[str]) -> int:
     """Rows missing on either side or differing in any column, matched by a unique ``key``.
 
-    One full outer join on the key, with NULL-safe comparisons of the other
-    columns, instead of two set differences over every column.
+    Both tables are first summed up in parts, which moves no rows. Parts whose
+    sums agree are equal. Only the rows of the others meet in a full outer join on
+    the key, with NULL-safe comparisons of the other columns.
     """
     others = [c for c in expected.columns if c not in key]
+    a, b = (_digests(df, key, others).withColumnsRenamed({c: f"{c}_{side}" for c in ("n", "low", "high")}) for df, side in ((expected, "a"), (actual, "b")))
+    equal = F.lit(True)
+    for c in ("n", "low", "high"):
+        equal = equal & F.col(f"{c}_a").eqNullSafe(F.col(f"{c}_b"))
+    unlike = [r["part"] for r in a.join(b, "part", "full").where(~equal).select("part").collect()]  # at most PARTS values
+    if not unlike:
+        return 0
+    expected, actual = (df.where(_part(key).isin(unlike)) for df in (expected, actual))
     a = expected.select(*key, *[F.col(c).alias(f"a_{c}") for c in others], F.lit(True).alias("_in_a"))
     b = actual.select(*key, *[F.col(c).alias(f"b_{c}") for c in others], F.lit(True).alias("_in_b"))
     joined = a.join(b, key, "full")

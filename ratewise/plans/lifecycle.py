@@ -77,7 +77,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, since: int = SNAPSHO
     users, items = models[winner]
     catalog = catalog_rows(spark, data_dir)
     best = recommend.recommend_unseen(users, recommend.candidate_titles(items, catalog), merged.select("user_id", "anime_id"), 20)
-    write_table(recommend.with_details(best, catalog).select(*LIST_COLUMNS), f"{out}/lists")
+    write_table(recommend.titles_together(best, catalog).select(*LIST_COLUMNS), f"{out}/lists")
     log.info("retrain_and_promote: %s of %d pairs, published %s in %s", errors, n, winner, out)
     rows = [(name, n, errors.get(name), name == winner) for name in ("saved", "retrained")]
     return write_table(spark.createDataFrame(rows, "model string, n bigint, rmse double, promoted boolean").coalesce(1), f"{out}/report")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import topics
 from ratewise.llm.text import slices
-from ratewise.session import python_workers_see_package
+from ratewise.session import python_workers_see_package, run_dir, write_table
 
 #: A shard is closed at this many documents or tokens.
 SHARD_DOCS, SHARD_TOKENS = 1024, 4_000_000
 #: Tokens in more than this part of a shard's documents are kept as a dense matrix, which adds up faster than lists.
 COMMON = 1 / 16
-#: Documents from which the tokens' rarity is learnt.
-RARITY_DOCS = 4096
+#: Documents at which clusters start, unless there are more clusters, and the rounds in which all documents move them.
+START_DOCS, ROUNDS = 1024, 5
+#: Components of stored vectors are multiples of one part in this many, so that their sums are exact.
+SCALE = 1 << 14
 END = 0
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,7 +59,7 @@ class Index:
     """BM25 over the tokens of one shard."""
 
     def __init__(self, docs: list[np.ndarray], k: float = 1.2, b: float = 0.75):
-        found = [np.unique(ids, return_counts=True) for ids in docs]
+        found = [topics.distinct(ids) for ids in docs]
         sizes = np.array([len(ids) for ids in docs], float)
         doc = np.repeat(np.arange(len(docs)), [len(t) for t, _ in found])
         token, count = (np.concatenate([f[i] for f in found]) for i in (0, 1))
@@ -134,7 +136,7 @@ class Packer:
         """End the open sequence."""
         offset = 0
         for name, start, ids, total in self.open:
-            self.rows.append((name, start, len(ids), ids.tobytes(), total, self.sequence, offset))
+            self.rows.append((name, start, len(ids), ids.astype("<u4").tobytes(), total, self.sequence, offset))
             offset += len(ids)
         self.open, self.room = [], self.length
         self.sequence += 1
@@ -187,14 +189,14 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
 
         for batch in batches:
             id_arrow = batch.column("id").type
-            for name, own, ids in zip(*(batch.column(c) for c in ("id", "shard", "ids"))):
+            for name, own, ids, tokens in zip(*(batch.column(c) for c in ("id", "shard", "ids", "size"))):
                 if docs and (own.as_py() != shard or len(docs) >= SHARD_DOCS or size >= SHARD_TOKENS):
                     packer.add(names, docs)
                     yield rows()
                     names, docs, size = [], [], 0
                 shard = own.as_py()
                 names.append(name.as_py())
-                docs.append(np.frombuffer(ids.as_py(), np.uint32))
+                docs.append(_wide(ids.as_py(), tokens.as_py()))
                 size += len(docs[-1])
         if docs:
             packer.add(names, docs)
@@ -205,43 +207,117 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024,
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def _narrow(numbers: np.ndarray) -> bytes:
+    """Unsigned integers in as few bytes as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+
+
+def _wide(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers that :func:`_narrow` was given."""
+    return np.frombuffer(data, f"<u{len(data) // n}")
+
+
 def _deal(texts: DataFrame, path: str, id_type: str) -> DataFrame:
-    """``id, ids, shard`` of every document; related ones share a shard."""
-    total = max(texts.count(), 1)
-    clusters = min(-(-total * topics.SHARD_CLUSTERS // SHARD_DOCS), topics.MAX_CLUSTERS)
-    texts = texts.withColumn("salt", F.xxhash64("id", "text"))
+    """``id, ids, size, shard`` of every document; related ones share a shard.
+
+    All documents count for the tokens' rarity, the clusters' centres and the
+    shards' sizes. So the ids are found once and stored, with each document's
+    distinct tokens beside them.
+    """
+    spark = texts.sparkSession
 
     def encoded(batches):
         encode = encoder(path)
         for batch in (part for b in batches for part in slices(b, "text", 1 << 20)):
-            yield batch, [np.array([*encode(text or ""), END], np.uint32) for text in batch.column("text").to_pylist()]
+            docs = [np.array([*encode(text or ""), END], np.uint32) for text in batch.column("text").to_pylist()]
+            docs = [d.astype(np.uint16) if d.max() < 1 << 16 else d for d in docs]
+            found = [topics.distinct(d) for d in docs]
+            columns = [pa.array([len(d) for d in docs], pa.int64()), pa.array([_narrow(d) for d in docs], pa.binary()), pa.array([len(t) for t, _ in found], pa.int64()),
+                       pa.array([_narrow(t) for t, _ in found], pa.binary()), pa.array([_narrow(c) for _, c in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("salt"), *columns], ["id", "salt", "size", "ids", "kinds", "tokens", "counts"])
+
+    rows = texts.withColumn("salt", F.xxhash64("id", "text")).mapInArrow(
+        encoded, f"id {id_type}, salt long, size long, ids binary, kinds long, tokens binary, counts binary")
+    stored = write_table(rows, run_dir(spark, "token-ids"))
+    total = max(stored.count(), 1)
+
+    def held(batches):
+        docs = np.zeros(topics.TOKENS, np.int64)
+        for batch in batches:
+            tokens = [_wide(t, n) for t, n in zip(batch.column("tokens").to_pylist(), batch.column("kinds").to_pylist())]
+            docs += np.bincount(np.concatenate([np.zeros(0, np.int64), *tokens]) % topics.TOKENS, minlength=topics.TOKENS)
+        at = np.flatnonzero(docs)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(docs[at])], ["token", "docs"])
 
-    def sampled(n: int) -> tuple[DataFrame, float]:
-        share = min(1.0, n / total)
-        return texts.where(F.pmod("salt", F.lit(1 << 30)) < int(share * (1 << 30))), share
+    holders = np.zeros(topics.TOKENS, np.int64)
+    for token, docs in stored.select("tokens", "kinds").mapInArrow(held, "token long, docs long").groupBy("token").agg(F.sum("docs")).collect():
+        holders[token] = docs
+    weights = topics.rarity(holders, total)
 
-    def distinct(batches):
-        for _, docs in encoded(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([np.unique(d).tobytes() for d in docs], pa.binary())], ["tokens"])
+    def directions(batch) -> list[np.ndarray]:
+        columns = (batch.column(c).to_pylist() for c in ("kinds", "tokens", "counts"))
+        return [topics.vector(_wide(tokens, n), weights, _wide(counts, n)) for n, tokens, counts in zip(*columns)]
 
-    few, _ = sampled(RARITY_DOCS)
-    weights = topics.rarity([np.frombuffer(r["tokens"], np.uint32) for r in few.mapInArrow(distinct, "tokens binary").collect()])
+    shards = _shards(stored, directions, total)
 
-    def project(batches):
-        for _, docs in encoded(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([topics.vector(d, weights).tobytes() for d in docs], pa.binary()),
-                                              pa.array([len(d) for d in docs], pa.int64())], ["vector", "size"])
+    def deal(batches):
+        for batch in batches:
+            found = [shards.shard(v, salt) for v, salt in zip(directions(batch), batch.column("salt").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "ids", "size")), pa.array(found, pa.int64())], ["id", "ids", "size", "shard"])
 
-    some, share = sampled(max(RARITY_DOCS, clusters * topics.CLUSTER_SAMPLE))
-    sample = some.mapInArrow(project, "vector binary, size long").collect()
-    vectors = np.frombuffer(b"".join(r["vector"] for r in sample), np.float32).reshape(-1, topics.WIDTH)
-    loads = (1 / SHARD_DOCS + np.array([r["size"] for r in sample], float) / SHARD_TOKENS) / share
-    shards = topics.Shards(vectors, loads, clusters)
+    return stored.mapInArrow(deal, f"id {id_type}, ids binary, size long, shard long")
 
-    def deal(batches):
-        for batch, docs in encoded(batches):
-            found = [shards.shard(topics.vector(d, weights), salt) for d, salt in zip(docs, batch.column("salt").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([d.tobytes() for d in docs], pa.binary()),
-                                              pa.array(found, pa.int64())], ["id", "ids", "shard"])
 
-    return texts.mapInArrow(deal, f"id {id_type}, ids binary, shard long")
+def _shards(stored: DataFrame, directions: Callable[[pa.RecordBatch], list[np.ndarray]], total: int) -> topics.Shards:
+    """Clusters of all documents: their centres, and the shards that they fill.
+
+    Only the centres and their clusters' sums pass through Spark's driver.
+    """
+    spark = stored.sparkSession
+
+    def project(batches):
+        for batch in batches:
+            whole = [np.rint(v * SCALE).astype(np.int16).tobytes() for v in directions(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("salt"), batch.column("size"), pa.array(whole, pa.binary())], ["salt", "size", "vector"])
+
+    rows = stored.select("salt", "size", "kinds", "tokens", "counts").mapInArrow(project, "salt long, size long, vector binary")
+    vectors = write_table(rows, run_dir(spark, "token-vectors"))
+    read = lambda found: np.frombuffer(b"".join(found), np.int16).reshape(-1, topics.WIDTH)
+    clusters = min(-(-total * topics.SHARD_CLUSTERS // SHARD_DOCS), topics.MAX_CLUSTERS)
+    share = min(1.0, max(START_DOCS, clusters) / total)
+    start = read(r["vector"] for r in vectors.where(F.pmod("salt", F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").collect())
+    shards = topics.Shards(start.astype(np.float32) / SCALE, np.zeros(len(start)), clusters)
+    # Documents, tokens and the vectors' sum of every cluster.
+    width, few = 2 + topics.WIDTH, vectors.select("size", "vector").coalesce(spark.sparkContext.defaultParallelism)
+
+    def rows_of(facts: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(facts[:, 0])
+        return pa.RecordBatch.from_arrays([pa.array(at), pa.array([f.tobytes() for f in facts[at]], pa.binary())], ["cluster", "facts"])
+
+    def assign(batches):
+        facts = np.zeros((len(shards.low), width), np.int64)
+        for batch in batches:
+            own = read(batch.column("vector").to_pylist())
+            found = shards.clusters(own.astype(np.float32) / SCALE)
+            order = np.argsort(found, kind="stable")
+            each = np.column_stack((np.ones(len(own), np.int64), batch.column("size").to_numpy(), own))[order]
+            at, first = np.unique(found[order], return_index=True)
+            if len(at):
+                facts[at] += np.add.reduceat(each, first)
+        yield rows_of(facts)
+
+    def add(batches):
+        facts = np.zeros((len(shards.low), width), np.int64)
+        for batch in batches:
+            for cluster, more in zip(batch.column("cluster").to_pylist(), batch.column("facts").to_pylist()):
+                facts[cluster] += np.frombuffer(more, np.int64)
+        yield rows_of(facts)
+
+    for n in range(ROUNDS + 1):
+        facts = np.zeros((len(shards.low), width), np.int64)
+        for cluster, found in few.mapInArrow(assign, "cluster long, facts binary").repartition("cluster").mapInArrow(add, "cluster long, facts binary").collect():
+            facts[cluster] = np.frombuffer(found, np.int64)
+        if n < ROUNDS:
+            shards.move(facts[:, 2:].astype(float))
+    shards.fill(facts[:, 0] / SHARD_DOCS + facts[:, 1] / SHARD_TOKENS)
+    return shards

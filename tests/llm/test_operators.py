@@ -154,6 +154,18 @@ def test_related_documents_meet_from_all_over_the_table(spark, monkeypatch):
     assert np.mean([len(t) for t in windows.values()]) < 2.5
 
 
+def test_every_document_counts_for_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "START_DOCS", 4)
+    seen, rarity, fill = [], topics.rarity, topics.Shards.fill
+    monkeypatch.setattr(topics, "rarity", lambda holders, docs=0: seen.append((holders.max(), docs)) or rarity(holders, docs))
+    monkeypatch.setattr(topics.Shards, "fill", lambda self, loads: seen.append(loads.sum()) or fill(self, loads))
+    rows = [(i, f"text {i}") for i in range(5000)]
+    assert packing.pack(spark.createDataFrame(rows, "doc_id long, text string")).agg(F.count_distinct("doc_id")).first()[0] == 5000
+    tokens = sum(len(packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))(text)) + 1 for _, text in rows)
+    assert seen[0] == (5000, 5000)
+    assert seen[-1] == pytest.approx(5000 / packing.SHARD_DOCS + tokens / packing.SHARD_TOKENS)
+
+
 def test_all_tokens_of_a_seed_count():
     rng = np.random.default_rng(2)
     docs = [np.minimum(rng.zipf(1.3, 200), 3000).astype(np.uint32) for _ in range(80)]

@@ -152,10 +152,10 @@ def refresh_lists_for_active_users(spark: SparkSession, data_dir: str, n: int =
     """Top-10 unrated lists only for users who wrote ratings to the store; those writes count as rated."""
     t = tables(spark, data_dir)
     writes = records.decode(t.rating_records, keep=())
-    active = t.user_factors.join(writes.select("user_id").distinct(), "user_id", "left_semi")
-    rated = cleaning.rated_pairs(t.user_scores).unionByName(
-        writes.select("user_id", "anime_id")
-    ).distinct()
+    users = writes.select("user_id").distinct()
+    active = t.user_factors.join(users, "user_id", "left_semi")
+    # Only the active users' ratings matter, which are few of all.
+    rated = cleaning.rated_pairs(t.user_scores).join(users, "user_id", "left_semi").unionByName(writes.select("user_id", "anime_id"))
     candidates = recommend.candidate_titles(t.item_factors, catalog_rows(spark, data_dir))
     return recommend.recommend_unseen(active, candidates, rated, n)
 

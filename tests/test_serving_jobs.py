@@ -31,3 +31,13 @@ def test_job_matches_sql(spark, job, sql, key, folder, request):
     actual = job(spark, sf_dir).toPandas()
     expected = sql_frame(sf_dir, sql)
     assert_same(actual, expected, key, tol=1e-9)
+
+
+def test_refresh_looks_up_only_active_users_ratings(spark, sf0001, monkeypatch):
+    seen = []
+    unseen = R.recommend.recommend_unseen
+    monkeypatch.setattr(R.recommend, "recommend_unseen", lambda users, candidates, rated, n: seen.append(rated) or unseen(users, candidates, rated, n))
+    R.refresh_lists_for_active_users(spark, sf0001)
+    writes = R.records.decode(R.tables(spark, sf0001).rating_records, keep=())
+    assert seen[0].count() > 0
+    assert seen[0].join(writes, "user_id", "left_anti").count() == 0

@@ -190,7 +190,7 @@ def title_stats(stream: DataFrame, current_sink: str, stats_sink: str, checkpoin
         ratings.add(batch, batch_id)
         # At most BUCKETS values, so the list is small at any scale.
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        current = ratings.read(spark, F.col("bucket").isin(buckets)).join(batch.select("anime_id").distinct(), "anime_id", "left_semi")
+        current = ratings.read(spark, F.col("bucket").isin(buckets)).join(ratings.changes(spark, batch_id).select("anime_id").distinct(), "anime_id", "left_semi")
         stats = current.groupBy("anime_id").agg(F.count(F.lit(1)).alias("users"), F.avg("rating").alias("mean_rating"))
         statistics.add(stats.withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
         batch.unpersist()

@@ -34,7 +34,7 @@ def live_lists(stream: DataFrame, rated: DataFrame, item_factors: DataFrame, can
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")).persist()
         ratings.add(batch, batch_id)
-        users = batch.select("user_id").distinct()
+        users = ratings.changes(spark, batch_id).select("user_id").distinct()
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]  # at most BUCKETS values
         writes = ratings.read(spark, F.col("bucket").isin(buckets)).drop("bucket")
         current = merge_ratings(rated.join(users, "user_id", "left_semi"), writes.join(users, "user_id", "left_semi")).persist()

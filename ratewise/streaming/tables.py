@@ -60,6 +60,10 @@ class ChangeTable:
             write_once(self.read(spark), f"{self.path}/snapshots/{period}", [*self.partition_by])
             spark.range(period, period + 1, 1, 1).write.mode("append").json(f"{self.path}/switched")
 
+    def changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What micro-batch ``batch_id`` stored. Unlike the batch itself, it can be read again without running the stream's plan again."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/changes/{batch_id // self.every}/batch_id={batch_id}")
+
     def _last_snapshot(self, spark: SparkSession) -> int:
         """The period of the current snapshot, -1 before the first one."""
         try:

@@ -177,6 +177,16 @@ def test_live_lists_equal_a_refit_to_all_ratings(spark, tmp_path):
     assert {r[0] for r in got} == {1, 2, 3}
 
 
+def test_a_stored_batch_is_read_back_alone(spark, tmp_path):
+    from ratewise.streaming.ratings import ratings_table
+
+    table = ratings_table(str(tmp_path / "now"), 2, bucketed=True)
+    rows = [[(1, 10, 2.0, 5, 3), (2, 11, 4.0, 6, 7)], [(1, 10, 3.0, 8, 3)], []]
+    for n, batch in enumerate(rows):
+        table.add(spark.createDataFrame(batch, table.schema), n)
+    assert [sorted(tuple(r) for r in table.changes(spark, n).collect()) for n in range(3)] == rows
+
+
 def test_a_folder_of_the_table_gets_one_small_file(spark, tmp_path):
     from ratewise.streaming.tables import write_once
 
